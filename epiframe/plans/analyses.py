@@ -22,9 +22,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.functions import pct, to_count
-from epiframe.operators import aggregate_rows, country_rows, location_rows, running_total, top_row
+from epiframe.functions import is_whole_count, pct, to_count
+from epiframe.operators import aggregate_rows, country_rows, location_rows, top_row
 from epiframe.operators.joins import join_on_location_date
+from epiframe.operators.running import daily_running_sum
 
 DEFAULT_COUNTRY = "Ostravel Federation"
 DEFAULT_WORLD = "World"
@@ -160,17 +161,50 @@ def vaccination_pairs(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     return join_on_location_date(left, vaccinations, ["new_vaccinations"])
 
 
+def daily_vaccination_totals(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Per (location, date) present in both tables: the converted doses summed
+    over all pairs, and the running total of those sums per location.
+
+    Computed from both sides reduced to one row per (location, date) first:
+    the pairs of a day sum to (case rows that day) x (sum of that day's
+    doses), so the large row-level join is not needed here. The window then
+    runs on at most one row per location and calendar day. A value that is
+    not a count fails the job only if its day has a case row, exactly as
+    converting the paired rows would.
+    """
+    case_days = (
+        country_rows(deaths)
+        .filter(F.col("location").isNotNull() & F.col("date").isNotNull())
+        .groupBy("location", "date")
+        .agg(F.count(F.lit(1)).alias("case_rows"))
+    )
+    dose_days = vaccinations.groupBy("location", "date").agg(
+        F.sum(to_count("new_vaccinations", strict=False)).alias("doses"),
+        F.min(F.when(~is_whole_count("new_vaccinations"), F.col("new_vaccinations"))).alias("bad_text"),
+    )
+    day = case_days.join(dose_days, on=["location", "date"], how="inner").select(
+        "location",
+        "date",
+        F.when(F.col("bad_text").isNotNull(), to_count(F.col("bad_text")))
+        .otherwise(F.col("case_rows") * F.col("doses"))
+        .alias("day_doses"),
+    )
+    return daily_running_sum(day, ["location"], "date", "day_doses", "rolling_total_vaccinations")
+
+
 def cumulative_vaccination_rows(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Running 64-bit total of daily vaccinations per country, unordered.
 
     Runs over the days present in both tables: the join comes first, so a
     vaccination day without a matching case row never enters the total.
+    Pairs on one date share a total; it is NULL until the first value and
+    then carries over days without one.
     """
     pairs = vaccination_pairs(deaths, vaccinations)
-    with_total = running_total(
-        pairs, ["location"], "date", to_count("new_vaccinations"), "rolling_total_vaccinations"
+    totals = daily_vaccination_totals(deaths, vaccinations).select(
+        "location", "date", "rolling_total_vaccinations"
     )
-    return with_total.select(
+    return pairs.join(totals, on=["location", "date"], how="inner").select(
         "continent", "location", "date", "population", "new_vaccinations", "rolling_total_vaccinations"
     )
 

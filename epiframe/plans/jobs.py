@@ -10,9 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiframe.plans import analyses, publish
-from epiframe.sources import CASE_DEATHS, read_case_deaths, read_vaccinations, table_path
+from epiframe.plans import analyses, publish, quality, series, totals, updates
+from epiframe.plans.batch import run_batch
+from epiframe.sources import (
+    CASE_DEATHS,
+    VACCINATIONS,
+    read_case_death_updates,
+    read_case_deaths,
+    read_vaccinations,
+    table_path,
+)
 from epiframe.sources.catalog import register_files
+from epiframe.sources.loaders import load_table
+from epiframe.sources.writers import output_root, overwrite_splits, rewrite_table, write_split_folder, write_table
 
 # Catalog name under which the region view finds its base table.
 CASE_DEATHS_TABLE = "case_deaths"
@@ -77,3 +87,198 @@ def region_death_view(
     """Name the case files as a catalog table (no copy) and publish the view over it."""
     base = register_files(spark, CASE_DEATHS_TABLE, table_path(data_dir, CASE_DEATHS), CASE_DEATHS)
     return publish.region_death_view(spark, base, name, world)
+
+
+
+# Reports over one or both tables -------------------------------------------------
+
+
+def aggregate_area_timeline(spark: SparkSession, data_dir: str, world: str = analyses.DEFAULT_WORLD) -> DataFrame:
+    return totals.aggregate_area_timeline(read_case_deaths(spark, data_dir), world)
+
+
+def case_fatality_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals.case_fatality_all_countries(read_case_deaths(spark, data_dir))
+
+
+def infection_rate_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals.infection_rate_all_countries(read_case_deaths(spark, data_dir))
+
+
+def continent_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals.continent_daily_totals(read_case_deaths(spark, data_dir))
+
+
+def world_vs_country_totals(spark: SparkSession, data_dir: str, world: str = analyses.DEFAULT_WORLD) -> DataFrame:
+    return totals.world_vs_country_totals(read_case_deaths(spark, data_dir), world)
+
+
+def district_vs_national_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals.district_vs_national_totals(read_case_deaths(spark, data_dir))
+
+
+def weekly_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals.weekly_country_totals(read_case_deaths(spark, data_dir))
+
+
+def deaths_per_population_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals.deaths_per_population_ranking(read_case_deaths(spark, data_dir))
+
+
+def top_countries_per_continent(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return totals.top_countries_per_continent(read_case_deaths(spark, data_dir), k)
+
+
+def population_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals.population_revision_report(read_case_deaths(spark, data_dir))
+
+
+def continent_vaccination_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals.continent_vaccination_totals(read_vaccinations(spark, data_dir))
+
+
+def latest_vaccination_coverage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals.latest_vaccination_coverage_ranking(read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir))
+
+
+def vaccination_rollout_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals.vaccination_rollout_start(read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir))
+
+
+def gap_days_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.gap_days_report(read_case_deaths(spark, data_dir))
+
+
+def forward_filled_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.forward_filled_totals(read_case_deaths(spark, data_dir))
+
+
+def seven_day_average_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.seven_day_average_new_cases(read_case_deaths(spark, data_dir))
+
+
+def running_vs_reported_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.running_vs_reported_totals(read_case_deaths(spark, data_dir))
+
+
+def downward_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.downward_revision_report(read_case_deaths(spark, data_dir))
+
+
+def peak_new_cases_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.peak_new_cases_day(read_case_deaths(spark, data_dir))
+
+
+def latest_row_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.latest_row_per_location(read_case_deaths(spark, data_dir))
+
+
+def typed_case_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.typed_case_deaths(read_case_deaths(spark, data_dir))
+
+
+def typed_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.typed_vaccinations(read_vaccinations(spark, data_dir))
+
+
+def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_key_report(read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrival_profile(read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir))
+
+
+def location_name_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.location_name_anomalies(read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir))
+
+
+def join_coverage_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.join_coverage_by_location(read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir))
+
+
+def approx_reporting_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.approx_reporting_locations(read_case_deaths(spark, data_dir))
+
+
+def daily_fatality_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.daily_fatality_percentiles(read_case_deaths(spark, data_dir))
+
+
+# Jobs that write ------------------------------------------------------------------
+
+
+def count_text_quarantine(spark: SparkSession, data_dir: str, table: str = "count_text_quarantine") -> DataFrame:
+    """Write every non-numeric count value of the three tables to quarantine table ``table``."""
+    bad = quality.count_text_quarantine(
+        read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir), read_case_death_updates(spark, data_dir)
+    )
+    return write_table(bad, table)
+
+
+def quarantine_bad_updates(spark: SparkSession, data_dir: str, table: str = "case_death_updates_quarantine") -> DataFrame:
+    """Write the update rows that cannot be applied, with their reason, to table ``table``."""
+    return write_table(quality.quarantine_bad_updates(read_case_death_updates(spark, data_dir)), table)
+
+
+def apply_case_death_updates(spark: SparkSession, data_dir: str, table: str = "case_deaths_current") -> DataFrame:
+    """Load the case files into table ``table``, then merge the good updates into it in place.
+
+    Bad updates are written to the update quarantine table and never applied.
+    """
+    delivered = read_case_death_updates(spark, data_dir)
+    write_table(quality.quarantine_bad_updates(delivered), f"{table}_update_quarantine")
+    write_table(read_case_deaths(spark, data_dir), table)
+    return rewrite_table(spark, table, lambda current: updates.apply_updates(current, delivered))
+
+
+def load_case_deaths(spark: SparkSession, data_dir: str, table: str = "case_deaths_loaded") -> DataFrame:
+    return load_table(spark, data_dir, CASE_DEATHS, table)
+
+
+def load_vaccinations(spark: SparkSession, data_dir: str, table: str = "vaccinations_loaded") -> DataFrame:
+    return load_table(spark, data_dir, VACCINATIONS, table)
+
+
+def export_country_timeline_by_continent(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the country rows, continent added, as one folder per continent (whole output replaced)."""
+    path = output_dir or f"{output_root(spark)}/country_timeline_by_continent"
+    rows = totals.country_rows(read_case_deaths(spark, data_dir)).select(
+        "continent", "location", "date", "total_cases", "new_cases", "total_deaths", "population"
+    )
+    return write_split_folder(rows, path, "continent")
+
+
+def export_vaccination_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    continents: list[str] | None = None,
+    table: str = "vaccination_coverage_by_continent",
+) -> DataFrame:
+    """Store coverage rows in a table split by continent, replacing only the continents refreshed."""
+    rows = analyses.vaccination_coverage(read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir))
+    if continents is not None:
+        rows = rows.filter(rows.continent.isin(list(continents)))
+    return overwrite_splits(rows, table, "continent")
+
+
+def analysis_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the thirteen core analyses with default parameters, write each, and return the manifest."""
+    out = output_dir or f"{output_root(spark)}/analysis_batch"
+    core = {
+        "country_timeline": country_timeline,
+        "case_fatality_series": case_fatality_series,
+        "infection_rate_series": infection_rate_series,
+        "peak_infection_ranking": peak_infection_ranking,
+        "country_death_ranking": country_death_ranking,
+        "region_death_ranking": region_death_ranking,
+        "global_daily_totals": global_daily_totals,
+        "world_fatality_series": world_fatality_series,
+        "latest_world_fatality": latest_world_fatality,
+        "cumulative_vaccinations": cumulative_vaccinations,
+        "vaccination_coverage": vaccination_coverage,
+        "vaccination_snapshot": vaccination_snapshot,
+        "region_death_view": region_death_view,
+    }
+    manifest, _ = run_batch(spark, {name: (lambda f=f: f(spark, data_dir)) for name, f in core.items()}, out)
+    return manifest
