@@ -259,7 +259,7 @@ def export_vaccination_coverage(
     rows = analyses.vaccination_coverage(read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir))
     if continents is not None:
         rows = rows.filter(rows.continent.isin(list(continents)))
-    return overwrite_splits(rows, table, "continent")
+    return overwrite_splits(rows, table, "continent", None if continents is None else list(continents))
 
 
 def analysis_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
