@@ -32,12 +32,13 @@ def good_updates(updates: DataFrame) -> DataFrame:
     return updates.filter(update_problem(updates).isNull())
 
 
-def winning_updates(updates: DataFrame) -> DataFrame:
+def winning_updates(updates: DataFrame, keep_update_id: bool = False) -> DataFrame:
     """One row per key among good updates: the newest delivery, as a case row.
 
     ``max`` over a struct ordered by (loaded_at, update_id) is an ordinary
     aggregate with a map-side phase, so many updates to one key never gather
-    in one task before they are reduced.
+    in one task before they are reduced. With ``keep_update_id`` the
+    winner's ``update_id`` is kept as a last column.
     """
     carry = [c for c in UPDATE_COLUMNS if c not in KEY]
     best = (
@@ -53,6 +54,8 @@ def winning_updates(updates: DataFrame) -> DataFrame:
             cols.append(F.col(f"__w.__{field.name}").alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    if keep_update_id:
+        cols.append(F.col("__w.update_id").alias("update_id"))
     return best.select(*cols)
 
 
