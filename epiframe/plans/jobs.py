@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiframe.plans import analyses, forecast, publish, quality, series, totals, updates
+from epiframe.plans import analyses, forecast, publish, quality, series, totals, transmission, updates
 from epiframe.plans.batch import run_batch
 from epiframe.sources import (
     CASE_DEATHS,
@@ -287,3 +287,8 @@ def analysis_batch(spark: SparkSession, data_dir: str, output_dir: str | None =
 def new_cases_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each country series' daily new cases for the last 28 days of the data."""
     return forecast.new_cases_forecast(read_case_deaths(spark, data_dir))
+
+
+def reproduction_number_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily effective reproduction number per country series from its case series."""
+    return transmission.reproduction_number_estimate(read_case_deaths(spark, data_dir))
