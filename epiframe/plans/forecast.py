@@ -24,10 +24,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiframe.operators import country_rows
+from epiframe.functions import to_count
+from epiframe.operators import country_rows, join_null_safe
 from epiframe.operators.dedupe import distinct_rows
 
 SERIES = ["location", "subregion"]
@@ -119,3 +120,62 @@ def new_cases_forecast(deaths: DataFrame, horizon: int = HORIZON) -> DataFrame:
     daily = daily_new_cases(deaths.filter(F.col("date") < F.lit(origin)))
     damping = choose_damping(daily, origin, horizon)
     return forecast_from(series_features(daily, origin), origin, damping, horizon)
+
+
+DEATH_LAG = 14
+
+
+def daily_cases_and_deaths(deaths: DataFrame) -> DataFrame:
+    """One row per country series and day: largest new_cases and largest new_deaths count."""
+    rows = distinct_rows(
+        country_rows(deaths).filter(F.col("date").isNotNull()), [*SERIES, "date", "new_cases", "new_deaths"]
+    )
+    return rows.groupBy(*SERIES, "date").agg(
+        F.max("new_cases").alias("new_cases"), F.max(to_count("new_deaths")).alias("new_deaths")
+    )
+
+
+def death_forecast_from_cases(deaths: DataFrame, horizon: int = HORIZON, lag: int = DEATH_LAG) -> DataFrame:
+    """Forecast daily deaths per country series for the last ``horizon`` days of the data.
+
+    deaths(t) = cfr * smoothed cases(t - lag), where ``cfr`` is the series'
+    deaths over the 28 days before the window divided by its cases over the
+    28 days ``lag`` days earlier, and the case path is the observed 7-day
+    mean before the window and the case forecast inside it. A series without
+    cases in that period falls back to its recent mean daily deaths.
+    """
+    end = deaths.agg(F.max("date")).first()[0]
+    if end is None:
+        return daily_new_cases(deaths).select(*SERIES, "date", F.col("new_cases").alias("forecast_new_deaths")).limit(0)
+    origin = end - dt.timedelta(days=horizon - 1)
+    o = F.lit(origin)
+    daily = daily_cases_and_deaths(deaths.filter(F.col("date") < o))
+    cases_daily = daily.select(*SERIES, "date", "new_cases")
+    damping = choose_damping(cases_daily, origin, horizon)
+    future = forecast_from(series_features(cases_daily, origin), origin, damping, horizon).select(
+        *SERIES, "date", F.col("forecast_new_cases").alias("new_cases")
+    )
+    path = cases_daily.unionByName(future)
+    week = Window.partitionBy(*SERIES).orderBy(F.unix_date("date")).rangeBetween(-3, 3)
+    smooth = path.select(*SERIES, "date", F.avg("new_cases").over(week).alias("cases"))
+    recent = F.col("date") >= F.date_sub(o, 28)
+    lagged = (F.col("date") >= F.date_sub(o, 28 + lag)) & (F.col("date") < F.date_sub(o, lag))
+    ratio = daily.groupBy(*SERIES).agg(
+        F.sum(F.when(recent, F.col("new_deaths"))).alias("__d"),
+        F.sum(F.when(lagged, F.col("new_cases"))).alias("__c"),
+        F.avg(F.when(F.col("date") >= F.date_sub(o, 7), F.col("new_deaths"))).alias("__level"),
+    ).select(
+        *SERIES,
+        F.when(F.col("__c") > 0, F.greatest(F.coalesce(F.col("__d"), F.lit(0)), F.lit(0)) / F.col("__c")).alias("cfr"),
+        F.coalesce(F.col("__level"), F.lit(0.0)).alias("level"),
+    )
+    shifted = smooth.select(*SERIES, F.date_add("date", lag).alias("date"), "cases").filter(
+        (F.col("date") >= o) & (F.col("date") <= F.lit(end))
+    )
+    days = ratio.select(*SERIES, "cfr", "level", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("h"))
+    days = days.select(*SERIES, "cfr", "level", F.date_add(o, F.col("h")).alias("date"))
+    joined = join_null_safe(days, shifted, [*SERIES, "date"], how="left")
+    value = F.when(F.col("cfr").isNotNull() & F.col("cases").isNotNull(), F.col("cfr") * F.col("cases")).otherwise(
+        F.col("level")
+    )
+    return joined.select(*SERIES, "date", F.greatest(value, F.lit(0.0)).alias("forecast_new_deaths"))

@@ -292,3 +292,8 @@ def new_cases_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def reproduction_number_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily effective reproduction number per country series from its case series."""
     return transmission.reproduction_number_estimate(read_case_deaths(spark, data_dir))
+
+
+def death_forecast_from_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each country series' daily deaths for the last 28 days from lagged cases."""
+    return forecast.death_forecast_from_cases(read_case_deaths(spark, data_dir))

@@ -55,3 +55,36 @@ def forecast_error_ratio(deaths, forecast, horizon=28):
         F.count(F.when(F.col("forecast_new_cases").isNull(), 1)).alias("missing"),
     ).first()
     return row["m"] / row["base"], row["missing"]
+
+
+def death_forecast_error_ratio(deaths, forecast, horizon=28):
+    """MAE of a death forecast over the last ``horizon`` days divided by the 7-day-mean baseline's MAE."""
+    from epiframe.functions import to_count
+
+    end = deaths.agg(F.max("date")).first()[0]
+    start = end - dt.timedelta(days=horizon - 1)
+    rows = country_rows(deaths).filter(F.col("date").isNotNull()).dropDuplicates()
+    actual = (
+        rows.filter(F.col("date") >= F.lit(start))
+        .groupBy("location", "subregion", "date")
+        .agg(F.max(to_count("new_deaths")).alias("y"))
+        .filter(F.col("y").isNotNull())
+    )
+    base = (
+        rows.filter((F.col("date") < F.lit(start)) & (F.col("date") >= F.lit(start - dt.timedelta(days=7))))
+        .groupBy("location", "subregion")
+        .agg(F.avg(to_count("new_deaths")).alias("b"))
+    )
+    f = forecast.withColumnRenamed("location", "fl").withColumnRenamed("subregion", "fs").withColumnRenamed("date", "fd")
+    scored = actual.join(
+        f,
+        on=(F.col("location") == F.col("fl")) & F.col("subregion").eqNullSafe(F.col("fs")) & (F.col("date") == F.col("fd")),
+        how="inner",
+    )
+    b = base.withColumnRenamed("location", "bl").withColumnRenamed("subregion", "bs")
+    scored = scored.join(b, on=(F.col("location") == F.col("bl")) & F.col("subregion").eqNullSafe(F.col("bs")), how="left")
+    row = scored.agg(
+        F.avg(F.abs(F.col("y") - F.col("forecast_new_deaths"))).alias("m"),
+        F.avg(F.abs(F.col("y") - F.coalesce(F.col("b"), F.lit(0.0)))).alias("base"),
+    ).first()
+    return row["m"] / row["base"]

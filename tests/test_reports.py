@@ -208,3 +208,13 @@ def test_forecast_beats_baseline(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     ratio, missing = forecast_error_ratio(read_case_deaths(spark, d), jobs.new_cases_forecast(spark, d))
     assert missing == 0 and ratio <= 0.9
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_death_forecast_beats_baseline(spark, data_root, folder):
+    from forecast_quality import death_forecast_error_ratio
+
+    d = f"{data_root}/{folder}"
+    fc = jobs.death_forecast_from_cases(spark, d)
+    assert fc.filter(F.col("forecast_new_deaths") < 0).count() == 0
+    assert death_forecast_error_ratio(read_case_deaths(spark, d), fc) <= 0.9
