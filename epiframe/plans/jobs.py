@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiframe.plans import analyses, forecast, publish, quality, series, totals, transmission, updates
+from epiframe.plans import analyses, forecast, publish, quality, series, totals, transmission, updates, waves
 from epiframe.plans.batch import run_batch
 from epiframe.sources import (
     CASE_DEATHS,
@@ -297,3 +297,8 @@ def reproduction_number_estimate(spark: SparkSession, data_dir: str) -> DataFram
 def death_forecast_from_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each country series' daily deaths for the last 28 days from lagged cases."""
     return forecast.death_forecast_from_cases(read_case_deaths(spark, data_dir))
+
+
+def epidemic_wave_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waves of each country series with observed and fitted peak day and size."""
+    return waves.epidemic_wave_fit(read_case_deaths(spark, data_dir))
