@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiframe.llm.decontamination import find_contained_items
 from epiframe.llm.near_duplicates import near_duplicates
 from epiframe.llm.packing import pack_documents
 from epiframe.llm.sharding import shard_documents, text_order
+from epiframe.llm.toxicity import Model, fit_toxicity, toxicity_score
 
 SHARDS = 24
 
@@ -16,6 +18,29 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def fold(id_col: str, folds: int) -> Column:
+    """Which of ``folds`` parts an id belongs to, by the CRC-32 of its text."""
+    return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> Model:
+    """Learn from the labels outside fold 0 of 5, which stays for measuring."""
+    return fit_toxicity(docs, labels.where(fold("doc_id", 5) != 0))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, and whether it is predicted toxic (0.5 or more)."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    score = toxicity_score(spark, toxicity_model(docs, read_corpus_table(spark, data_dir, "labels")))
+    scored = docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item: four fifths or more of its runs of five words."""
+    return find_contained_items(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies: a Jaccard similarity of 0.8 or more on runs of two words."""
     return near_duplicates(read_corpus_table(spark, data_dir, "documents"), shingle_words=2, percent=80)
