@@ -7,12 +7,14 @@
 3. Runs of four registers (32 bands) key the classes. Two sets with a
    similarity of 0.8 share no band about once in 10 million pairs. Registers of
    small sets that stay empty borrow from filled ones for this.
-4. Each band's classes are compared with the band's smallest one, not with each
-   other. The registers' similarity, corrected for chance collisions, drops
-   hopeless pairs; the full shingle sets decide on the rest.
-5. Links join classes into components. Where a band still holds classes of
-   different components, those pairs are compared too, so that no link between
-   components is missed.
+4. Each band's classes are compared with one leader, not with each other. The
+   registers' similarity, corrected for chance collisions, drops hopeless pairs;
+   the full shingle sets decide on the rest.
+5. Links join classes into components. Many texts can share bands only because
+   they quote the same passage, and comparing all those would take forever. So
+   where a band still holds different components, its classes are compared only
+   if they also share one of their rarest shingles. Sets with a similarity of
+   0.8 always do when a fifth of each set is looked at, so no link is missed.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,11 @@ BAND_REGISTERS = 4
 EMPTY = np.uint16(0xFFFF)
 #: Registers that may fall short of the threshold by so many standard errors still go to the exact check.
 SCREEN_ERRORS = 6.0
+#: Shingles are ordered by how often their leading bits occur: a table of fixed size, whatever the corpus.
+COUNT_BITS = 18
+#: A set's bit map has one bit for each value of its shingles modulo the map's size.
+MAP_WORDS = 16
+MAP = [f"m{k}" for k in range(MAP_WORDS)]
 
 
 def registers_of(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -146,46 +154,105 @@ def _sets(shingle_words: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int, scratch: ScratchTables, name: str) -> DataFrame:
-    """Those of ``pairs`` (a, b: class keys) whose full sets are similar enough."""
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    for batch in batches:
+        counts += np.bincount(_slots(batch.column("shingles").flatten().to_numpy()), minlength=len(counts))
+    slots = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles.view(np.uint64) >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def _rarest(counts, percent: int):
+    """The shingles of each set of which a similar enough set must have one: those left without ``percent`` of it, and one more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, maps = [], np.zeros((len(batch), 64 * MAP_WORDS), bool)
+            for k, shingles in enumerate(batch.column("shingles")):
+                values = shingles.values.to_numpy()
+                n = len(values) - -(-len(values) * percent // 100) + 1
+                found.append(values[np.lexsort((values, counts.value[_slots(values)]))[:n]])
+                maps[k, values.view(np.uint64) % np.uint64(maps.shape[1])] = True
+            if found:
+                row = np.repeat(np.arange(len(found)), [len(f) for f in found])
+                sizes = pa.array(pc.list_value_length(batch.column("shingles")).to_numpy().astype(np.int64)[row])
+                words = np.packbits(maps, axis=1).view(np.int64)[row]
+                columns = [pa.array(np.concatenate(found)), batch.column("key").take(pa.array(row)), sizes, *map(pa.array, words.T)]
+                yield pa.RecordBatch.from_arrays(columns, ["band", "key", "n", *MAP])
+
+    return run
+
+
+def _shingle_sets(keys: DataFrame, classes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """The full shingle sets of the classes in ``keys``."""
+    ids = keys.join(classes.select("key", F.col("first_id").alias("id")), "key").select("id").distinct()
+    sets = texts.join(ids, "id", "left_semi").mapInArrow(_sets(words), "key long, shingles array<long>")
+    return sets.join(keys, "key", "left_semi").dropDuplicates(["key"])
+
+
+def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b: class keys) that their sizes and registers do not rule out."""
     sketch = classes.select("key", "n_shingles", "registers")
-    a = sketch.toDF("a", "na", "ra")
-    b = sketch.toDF("b", "nb", "rb")
     close = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
-    likely = scratch.save(pairs.join(a, "a").join(b, "b").where(close).mapInArrow(_screen(percent / 100), "a long, b long"), f"{name}-likely")
-    needed = likely.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    ids = needed.join(classes.select("key", F.col("first_id").alias("id")), "key").select("id").distinct()
-    sets = texts.join(ids, "id", "left_semi").mapInArrow(_sets(words), "key long, shingles array<long>")
-    sets = scratch.save(sets.join(needed, "key", "left_semi").dropDuplicates(["key"]), f"{name}-sets")
+    both = pairs.join(sketch.toDF("a", "na", "ra"), "a").join(sketch.toDF("b", "nb", "rb"), "b")
+    return both.where(close).mapInArrow(_screen(percent / 100), "a long, b long")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` whose full sets are similar enough."""
     shared = F.size(F.array_intersect("sa", "sb"))
-    links = (
-        likely.join(sets.toDF("a", "sa"), "a")
+    return (
+        pairs.join(sets.toDF("a", "sa"), "a")
         .join(sets.toDF("b", "sb"), "b")
         .where(shared * 100 >= (F.size("sa") + F.size("sb") - shared) * percent)
         .select("a", "b")
     )
-    links = scratch.save(links, f"{name}-links")
-    scratch.drop(f"{name}-likely", f"{name}-sets")
-    return links
 
 
-def _between_components(members: DataFrame, component: DataFrame) -> DataFrame:
-    """Pairs of classes that share a band but no component, each once.
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """Pairs of a class and the leader of one of its bands.
 
-    In each band the largest component's classes are paired with the others',
-    and the others' among themselves.
+    A band is led by the class that shares bands with most others: the text that
+    many were copied from resembles its copies more than they do each other.
     """
-    members = members.join(component.toDF("key", "component"), "key", "left").select(
-        "band", "key", F.coalesce("component", "key").alias("component")
+    shared = members.groupBy("key").agg(F.sum("size").alias("shared"))
+    leaders = members.join(shared, "key").groupBy("band").agg(F.max(F.struct("shared", "key")).alias("leader"))
+    return (
+        members.join(leaders.select("band", F.col("leader.key").alias("leader")), "band")
+        .where("key != leader")
+        .select(F.col("key").alias("a"), F.col("leader").alias("b"))
+        .distinct()
     )
+
+
+def _with_component(members: DataFrame, component: DataFrame) -> DataFrame:
+    joined = members.join(component.toDF("key", "of"), "key", "left")
+    return joined.withColumn("component", F.coalesce("of", "key")).drop("of")
+
+
+def _between_components(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes that share a band but no component, and may be similar enough by their bit maps.
+
+    In each band the largest component's classes are paired with the others',
+    and the others' among themselves. Where two sets' maps differ in d bits, the
+    sets differ in d shingles at least, which rules most pairs out as they meet.
+    """
     sizes = members.groupBy("band", "component").count()
-    largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
-    members = members.join(largest.where("n > 1"), "band")
-    others = members.where("component != largest").select("band", F.col("key").alias("a"), F.col("component").alias("ca"))
+    largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("comps"))
+    members = members.join(largest.where("comps > 1"), "band")
+    others = members.where("component != largest").drop("largest", "comps")
+    others = others.select("band", *[F.col(c).alias(f"o_{c}") for c in others.columns if c != "band"])
+    both = F.col("n") + F.col("o_n")
+    differ = sum((F.bit_count(F.col(m).bitwiseXOR(F.col(f"o_{m}"))) for m in MAP), F.lit(0))
+    new = (F.col("o_component") != F.col("component")) & ((F.col("component") == F.col("largest")) | (F.col("o_key") > F.col("key")))
     return (
         others.join(members, "band")
-        .where("ca != component AND (component = largest OR a > key)")
-        .select(F.greatest("a", "key").alias("a"), F.least("a", "key").alias("b"))
+        .where(new & ((both - differ) * (100 + percent) >= both * 2 * percent))
+        .select(F.greatest("o_key", "key").alias("a"), F.least("o_key", "key").alias("b"))
         .distinct()
     )
 
@@ -212,13 +279,29 @@ def near_duplicates(
         "classes",
     )
     bands = classes.select("key", "registers").mapInArrow(_bands, "band long, key long").distinct()
-    leaders = bands.groupBy("band").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader < last")
-    members = scratch.save(bands.join(leaders.select("band", "leader"), "band"), "members")
-    pairs = members.where("key != leader").select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct()
-    links = _confirmed(pairs, classes, texts, shingle_words, percent, scratch, "near")
+    shared = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = scratch.save(bands.join(shared, "band"), "members")
+    pairs = _with_leaders(members)
+    likely = scratch.save(_likely(pairs, classes, percent), "likely")
+    keys = likely.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    sets = scratch.save(_shingle_sets(keys, classes, texts, shingle_words), "sets")
+    links = scratch.save(_confirmed(likely, sets, percent), "links")
+    scratch.drop("likely", "sets")
     component = connected_components(links, scratch, "first")
-    more = _confirmed(_between_components(members, component), classes, texts, shingle_words, percent, scratch, "between")
-    component = connected_components(links.unionByName(more), scratch, "all")
+
+    mixed = _with_component(members, component).groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    keys = members.join(mixed.where("low < high"), "band").select("key").distinct()
+    sets = scratch.save(_shingle_sets(keys, classes, texts, shingle_words), "mixed-sets")
+    scratch.drop("members")
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    for r in sets.mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toLocalIterator():
+        counts[r["slot"]] = r["n"]
+    counts = docs.sparkSession.sparkContext.broadcast(counts)
+    rare = sets.mapInArrow(_rarest(counts, percent), ", ".join(f"{c} long" for c in ("band", "key", "n", *MAP)))
+    pairs = _between_components(_with_component(rare, component), percent)
+    links = links.unionByName(_confirmed(_likely(pairs, classes, percent), sets, percent))
+    component = connected_components(links, scratch, "all")
+    scratch.drop("mixed-sets")
     grouped = classes.join(component.toDF("key", "component"), "key", "left").select(
         "key", "first_id", F.coalesce("component", "key").alias("component")
     )
