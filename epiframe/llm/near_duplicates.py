@@ -171,22 +171,28 @@ def _rarest(counts, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, maps = [], np.zeros((len(batch), 64 * MAP_WORDS), bool)
-            for k, shingles in enumerate(batch.column("shingles")):
+            found = []
+            for shingles in batch.column("shingles"):
                 values = shingles.values.to_numpy()
                 n = len(values) - -(-len(values) * percent // 100) + 1
                 found.append(values[np.lexsort((values, counts.value[_slots(values)]))[:n]])
-                maps[k, values.view(np.uint64) % np.uint64(maps.shape[1])] = True
             if found:
                 row = np.repeat(np.arange(len(found)), [len(f) for f in found])
-                sizes = pa.array(pc.list_value_length(batch.column("shingles")).to_numpy().astype(np.int64)[row])
-                words = np.packbits(maps, axis=1).view(np.int64)[row]
-                columns = [pa.array(np.concatenate(found)), batch.column("key").take(pa.array(row)), sizes, *map(pa.array, words.T)]
-                yield pa.RecordBatch.from_arrays(columns, ["band", "key", "n", *MAP])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), batch.column("key").take(pa.array(row))], ["band", "key"])
 
     return run
 
 
+def _maps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = pc.list_value_length(batch.column("shingles")).to_numpy().astype(np.int64)
+        bits = np.zeros((len(batch), 64 * MAP_WORDS), bool)
+        values = batch.column("shingles").flatten().to_numpy().view(np.uint64)
+        bits[np.repeat(np.arange(len(batch)), sizes), values % np.uint64(bits.shape[1])] = True
+        words = np.packbits(bits, axis=1).view(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sizes), *map(pa.array, words.T)], ["key", "n", *MAP])
+
+
 def _shingle_sets(keys: DataFrame, classes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """The full shingle sets of the classes in ``keys``."""
     ids = keys.join(classes.select("key", F.col("first_id").alias("id")), "key").select("id").distinct()
@@ -234,7 +240,7 @@ def _with_component(members: DataFrame, component: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("of", "key")).drop("of")
 
 
-def _between_components(members: DataFrame, percent: int) -> DataFrame:
+def _between_components(members: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes that share a band but no component, and may be similar enough by their bit maps.
 
     In each band the largest component's classes are paired with the others',
@@ -243,7 +249,7 @@ def _between_components(members: DataFrame, percent: int) -> DataFrame:
     """
     sizes = members.groupBy("band", "component").count()
     largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("comps"))
-    members = members.join(largest.where("comps > 1"), "band")
+    members = members.join(largest.where("comps > 1"), "band").join(maps, "key")
     others = members.where("component != largest").drop("largest", "comps")
     others = others.select("band", *[F.col(c).alias(f"o_{c}") for c in others.columns if c != "band"])
     both = F.col("n") + F.col("o_n")
@@ -297,8 +303,9 @@ def near_duplicates(
     for r in sets.mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toLocalIterator():
         counts[r["slot"]] = r["n"]
     counts = docs.sparkSession.sparkContext.broadcast(counts)
-    rare = sets.mapInArrow(_rarest(counts, percent), ", ".join(f"{c} long" for c in ("band", "key", "n", *MAP)))
-    pairs = _between_components(_with_component(rare, component), percent)
+    rare = sets.mapInArrow(_rarest(counts, percent), "band long, key long")
+    maps = sets.mapInArrow(_maps, ", ".join(f"{c} long" for c in ("key", "n", *MAP)))
+    pairs = _between_components(_with_component(rare, component), maps, percent)
     links = links.unionByName(_confirmed(_likely(pairs, classes, percent), sets, percent))
     component = connected_components(links, scratch, "all")
     scratch.drop("mixed-sets")
