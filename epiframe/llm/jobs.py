@@ -6,12 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm.decontamination import find_contained_items
+from epiframe.llm.licenses import find_license_notices
 from epiframe.llm.near_duplicates import near_duplicates
 from epiframe.llm.packing import pack_documents
 from epiframe.llm.sharding import shard_documents, text_order
+from epiframe.llm.similar_vectors import similar_vectors
 from epiframe.llm.toxicity import Model, fit_toxicity, toxicity_score
+from epiframe.llm.url_rules import judge_urls
 
 SHARDS = 24
+#: Which addresses are allowed or blocked whatever the labels say, by host and path.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -63,3 +74,20 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links to others with a cosine of 0.95 or more, and its group."""
+    return similar_vectors(read_corpus_table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked. Labels of low quality or toxicity count as bad."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    bad = labels.select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), bad, URL_RULES)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its differences from the standard wording."""
+    return find_license_notices(read_corpus_table(spark, data_dir, "documents"))
