@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm.decontamination import find_contained_items
+from epiframe.llm.language_model import score_texts
 from epiframe.llm.licenses import find_license_notices
 from epiframe.llm.near_duplicates import near_duplicates
 from epiframe.llm.packing import pack_documents
@@ -91,3 +92,10 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license notice in the documents, with its differences from the standard wording."""
     return find_license_notices(read_corpus_table(spark, data_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, by a model of the documents outside fold 0 of 10."""
+    held_out = fold("doc_id", 10) == 0
+    scored = score_texts(read_corpus_table(spark, data_dir, "documents"), ~held_out, context=F.col("lang"))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
