@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole-number text after trimming spaces: optional sign, then ASCII digits.
-WHOLE_NUMBER_PATTERN = "^[+-]?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -89,10 +89,11 @@ def count_sql(column: str) -> str:
     expression; this renders the same rule as ``to_count``.
     """
     t = f"trim({column})"
+    pattern = WHOLE_NUMBER_PATTERN.replace("\\", "\\\\")
     return (
         f"CASE WHEN {column} IS NULL THEN CAST(NULL AS BIGINT) "
         f"WHEN {t} = '' THEN CAST(0 AS BIGINT) "
-        f"WHEN {t} RLIKE '{WHOLE_NUMBER_PATTERN}' AND try_cast({t} AS BIGINT) IS NOT NULL "
+        f"WHEN {t} RLIKE '{pattern}' AND try_cast({t} AS BIGINT) IS NOT NULL "
         f"THEN try_cast({t} AS BIGINT) "
         f"ELSE CAST(raise_error(concat('not a whole-number count: ''', {column}, '''')) AS BIGINT) END"
     )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 
 def row_hash(df: DataFrame) -> Column:
-    """64-bit hash of every column of ``df``, NULLs included."""
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+    """64-bit hash of every column of ``df`` and of which columns are NULL (the hash itself skips those)."""
+    return F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
 
 
 def distinct_rows(df: DataFrame, keep: Sequence[str]) -> DataFrame:

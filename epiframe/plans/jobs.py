@@ -8,6 +8,8 @@ snapshot, view, load, export and batch jobs write anything.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.plans import analyses, forecast, publish, quality, series, totals, transmission, updates, waves
@@ -20,7 +22,7 @@ from epiframe.sources import (
     read_vaccinations,
     table_path,
 )
-from epiframe.sources.catalog import register_files
+from epiframe.sources.catalog import qualified_path, register_files
 from epiframe.sources.loaders import load_table
 from epiframe.sources.writers import output_root, overwrite_splits, rewrite_table, write_split_folder, write_table
 
@@ -84,8 +86,13 @@ def region_death_view(
     name: str = publish.DEFAULT_VIEW,
     world: str = analyses.DEFAULT_WORLD,
 ) -> DataFrame:
-    """Name the case files as a catalog table (no copy) and publish the view over it."""
-    base = register_files(spark, CASE_DEATHS_TABLE, table_path(data_dir, CASE_DEATHS), CASE_DEATHS)
+    """Name the case files as a catalog table (no copy) and publish the view over it.
+
+    Each folder's files get a table of their own, so views over other folders stay as they are.
+    """
+    path = table_path(data_dir, CASE_DEATHS)
+    table = f"{CASE_DEATHS_TABLE}_{zlib.crc32(qualified_path(spark, path).encode()):08x}"
+    base = register_files(spark, table, path, CASE_DEATHS)
     return publish.region_death_view(spark, base, name, world)
 
 

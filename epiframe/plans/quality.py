@@ -169,7 +169,7 @@ def approx_reporting_locations(deaths: DataFrame, lg_config_k: int = 12) -> Data
     rows = country_rows(deaths).filter(F.col("date").isNotNull())
     series = F.to_json(F.struct("location", "subregion"))
     return rows.groupBy("date").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("location", lg_config_k)).alias("locations"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "location"), lg_config_k)).alias("locations"),
         F.hll_sketch_estimate(F.hll_sketch_agg(series, lg_config_k)).alias("series"),
     )
 

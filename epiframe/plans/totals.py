@@ -93,9 +93,9 @@ def district_vs_national_totals(deaths: DataFrame) -> DataFrame:
     (location, date, subregion), so the district count needs no distinct
     aggregate and a hot federation is spread over days and districts.
     """
-    federations = deaths.filter(F.col("subregion").isNotNull()).select("location").distinct()
-    rows = deaths.filter(F.col("date").isNotNull()).join(federations, on="location", how="left_semi")
-    per_district = rows.groupBy("location", "date", "subregion").agg(F.sum("new_cases").alias("__sum"))
+    per_district = deaths.groupBy("location", "date", "subregion").agg(F.sum("new_cases").alias("__sum"))
+    federations = per_district.filter(F.col("subregion").isNotNull()).select("location").distinct()
+    per_district = per_district.filter(F.col("date").isNotNull()).join(federations, on="location", how="left_semi")
     national = F.col("subregion").isNull()
     out = per_district.groupBy("location", "date").agg(
         F.sum(F.when(national, F.col("__sum"))).alias("national_new_cases"),

@@ -10,8 +10,9 @@ The pressure is built by scattering each day's incidence forward to the
 ``max_lag`` days it influences and summing per (series, day): plain
 aggregations over rows already reduced to one per series and day, so their
 size is bounded by the calendar, not by how many rows a location holds.
-Days with too little pressure, and the first ``max_lag`` days of a series
-(whose earlier incidence is unknown), give NULL rather than an unstable ratio.
+Days without a report count as days without new cases. Days without any
+pressure, and the first ``max_lag`` days of a series (whose earlier incidence is
+unknown), give NULL. The pressure is returned too: a ratio of small sums is noisy.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ SERIES = ["location", "subregion"]
 SERIAL_INTERVAL_MEAN = 4.7
 SERIAL_INTERVAL_SD = 2.9
 MAX_LAG = 14
-MIN_PRESSURE = 10.0
 
 
 def serial_interval_weights(mean: float = SERIAL_INTERVAL_MEAN, sd: float = SERIAL_INTERVAL_SD,
@@ -42,8 +42,7 @@ def serial_interval_weights(mean: float = SERIAL_INTERVAL_MEAN, sd: float = SERI
     return [d / total for d in dens]
 
 
-def reproduction_number_estimate(deaths: DataFrame, weights: list[float] | None = None,
-                                 min_pressure: float = MIN_PRESSURE) -> DataFrame:
+def reproduction_number_estimate(deaths: DataFrame, weights: list[float] | None = None) -> DataFrame:
     """Daily R_t per country series, with the 7-day incidence it rests on."""
     w = weights or serial_interval_weights()
     rows = distinct_rows(country_rows(deaths).filter(F.col("date").isNotNull()), [*SERIES, "date", "new_cases"])
@@ -57,22 +56,27 @@ def reproduction_number_estimate(deaths: DataFrame, weights: list[float] | None
         .groupBy(*SERIES, "date")
         .agg(F.sum("p").alias("pressure"))
     )
-    both = join_null_safe(daily, pressure, [*SERIES, "date"], how="left")
+    span = daily.groupBy(*SERIES).agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    calendar = span.select(*SERIES, F.explode(F.sequence("first", "last")).alias("date"))
+    both = join_null_safe(calendar, daily.withColumn("reported", F.lit(True)), [*SERIES, "date"], how="left")
+    both = join_null_safe(both, pressure, [*SERIES, "date"], how="left")
     week = Window.partitionBy(*SERIES).orderBy(F.unix_date("date")).rangeBetween(-6, 0)
     whole = Window.partitionBy(*SERIES)
     sums = both.select(
         *SERIES,
         "date",
-        F.sum("incidence").over(week).alias("incidence_7d"),
+        "reported",
+        F.sum(F.coalesce("incidence", F.lit(0.0))).over(week).alias("incidence_7d"),
         F.sum(F.coalesce("pressure", F.lit(0.0))).over(week).alias("pressure_7d"),
         F.min("date").over(whole).alias("__start"),
     )
-    usable = (F.col("pressure_7d") >= F.lit(min_pressure)) & (
+    usable = (F.col("pressure_7d") > 0) & (
         F.col("date") >= F.date_add("__start", len(w) + 6)
     )
-    return sums.select(
+    return sums.filter("reported").select(
         *SERIES,
         "date",
         "incidence_7d",
+        "pressure_7d",
         F.when(usable, F.col("incidence_7d") / F.col("pressure_7d")).alias("reproduction_number"),
     )

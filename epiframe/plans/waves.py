@@ -2,14 +2,15 @@
 
 Waves: the 7-day centred mean of daily new cases is computed per series and
 day; a day is a trough when it is the lowest value within ``trough_radius``
-days on both sides, and each trough starts a new wave.
+days on both sides, and each stretch of troughs starts one new wave, unless
+the series ends there.
 
 Fit: within a wave, ``log(1 + mean cases)`` is fitted by least squares with a
 quadratic in the day number, i.e. a Gaussian-shaped rise and fall. The fit
 needs only seven moment sums per wave, which Spark aggregates map-side; the
 3x3 normal equations are then solved per wave with Cramer's rule in column
-expressions. A wave whose fitted curve opens downward reports the curve's
-peak day and height; otherwise those are NULL. The observed peak (day and
+expressions. A wave of at least ``min_days`` days whose fitted curve peaks
+within the wave reports the curve's peak day and height; otherwise those are NULL. The observed peak (day and
 height of the largest mean) is reported either way.
 """
 
@@ -43,7 +44,11 @@ def epidemic_wave_fit(deaths: DataFrame, trough_radius: int = TROUGH_RADIUS, min
     smooth = daily.withColumn("mean", F.avg("cases").over(week))
     around = Window.partitionBy(*SERIES).orderBy(day).rangeBetween(-trough_radius, trough_radius)
     running = Window.partitionBy(*SERIES).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = smooth.withColumn("__trough", (F.col("mean") == F.min("mean").over(around)).cast("int"))
+    low = F.coalesce(F.col("mean") == F.min("mean").over(around), F.lit(False))
+    marked = smooth.withColumn("__low", low)
+    in_order = Window.partitionBy(*SERIES).orderBy("date")
+    begins = F.col("__low") & ~F.lag("__low", 1, False).over(in_order) & F.lead("date").over(in_order).isNotNull()
+    marked = marked.withColumn("__trough", begins.cast("int"))
     waved = marked.withColumn("wave", F.sum("__trough").over(running).cast("int"))
     start = Window.partitionBy(*SERIES, "wave")
     t = (day - F.min(day).over(start)).cast("double")
@@ -71,7 +76,8 @@ def epidemic_wave_fit(deaths: DataFrame, trough_radius: int = TROUGH_RADIUS, min
         return [[v[r] if j == col else m[r][j] for j in range(3)] for r in range(3)]
 
     det = _det3(m)
-    fit = sums.filter(F.col("n") >= min_days).select(
+    det = F.when((F.col("n") >= min_days) & (det != 0), det)
+    fit = sums.select(
         *SERIES,
         "wave",
         "start_date",
@@ -83,8 +89,9 @@ def epidemic_wave_fit(deaths: DataFrame, trough_radius: int = TROUGH_RADIUS, min
         (_det3(replace(1)) / det).alias("__b"),
         (_det3(replace(2)) / det).alias("__c"),
     )
-    has_peak = F.col("__c") < 0
-    vertex = -F.col("__b") / (F.lit(2.0) * F.col("__c"))
+    curve = F.when(F.col("__c") < 0, F.col("__c"))
+    vertex = -F.col("__b") / (F.lit(2.0) * curve)
+    has_peak = (vertex >= 0) & (vertex <= F.datediff("end_date", "start_date"))
     return fit.select(
         *SERIES,
         "wave",

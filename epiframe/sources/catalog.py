@@ -13,19 +13,17 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.sources.schemas import SCHEMAS
+from epiframe.sources.scratch import shared_folder
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting one only where none is set.
 
-    On a cluster the folder must be shared storage named by
-    ``spark.checkpoint.dir``; without it this raises. A local session (one
-    machine) without a setting gets a fresh folder of its own.
+    The folder is the one ``spark.checkpoint.dir`` names, else one in the warehouse folder;
+    on a cluster both must be shared storage.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -35,12 +33,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="epiframe-checkpoints-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "set spark.checkpoint.dir to a folder on shared storage; snapshots are written there"
-    )
+    sc.setCheckpointDir(shared_folder(spark))
+    return sc.getCheckpointDir()
 
 
 def drop_snapshot(spark: SparkSession, name: str) -> bool:
@@ -67,6 +61,12 @@ def _describe_table(spark: SparkSession, name: str) -> dict[str, str]:
     return {r["col_name"]: r["data_type"] for r in rows}
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and full folder, so that two spellings of one place compare equal."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(where).toString()
+
+
 def register_files(spark: SparkSession, name: str, path: str, table: str | None = None) -> str:
     """Name the Parquet data at ``path`` as external catalog table ``name``.
 
@@ -81,7 +81,7 @@ def register_files(spark: SparkSession, name: str, path: str, table: str | None
         location = (info.get("Location") or "").strip()
         if kind != "EXTERNAL":
             raise RuntimeError(f"table {name} exists and is not an external table; refusing to replace it")
-        if location.rstrip("/").endswith(path.rstrip("/").split(":", 1)[-1]):
+        if qualified_path(spark, location) == qualified_path(spark, path):
             spark.catalog.refreshTable(name)
             return name
         spark.sql(f"DROP TABLE {name}")

@@ -31,6 +31,12 @@ from epiframe.sources.catalog import ensure_checkpoint_dir
 from epiframe.sources.schemas import CASE_DEATHS_SCHEMA, SCHEMAS
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+
 def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files under ``source`` (a folder or glob) with ``table``'s declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table])
@@ -208,15 +214,16 @@ def case_death_updates(
     names = [f.name for f in CASE_DEATHS_SCHEMA.fields]
 
     def initial() -> None:
-        try:
-            spark.read.parquet(result_path).limit(1).collect()
-        except Exception:
-            (
-                deaths.select(*names, F.lit(None).cast("bigint").alias("update_id"), _bucket(deaths).alias("bucket"))
-                .write.mode("overwrite")
-                .partitionBy("bucket")
-                .parquet(result_path)
-            )
+        if _exists(spark, f"{result_path}/_SUCCESS"):
+            return
+        if _exists(spark, f"{checkpoint}/commits"):
+            raise RuntimeError(f"{result_path} is incomplete although updates were merged into it; restore it first")
+        (
+            deaths.select(*names, F.lit(None).cast("bigint").alias("update_id"), _bucket(deaths).alias("bucket"))
+            .write.mode("overwrite")
+            .partitionBy("bucket")
+            .parquet(result_path)
+        )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         problem = update_problem(batch)
