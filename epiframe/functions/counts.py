@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 # Whole-number text after trimming spaces: optional sign, then ASCII digits.
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
+# The same with an optional fraction and exponent.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -62,23 +64,19 @@ def to_count(c: Column | str, *, strict: bool = True) -> Column:
     )
 
 
-def to_count_numeric(c: Column | str) -> Column:
-    """Truncating conversion for columns that are already numeric."""
-    return _as_col(c).cast("double").cast("bigint")
-
-
 def to_measure(c: Column | str) -> Column:
-    """Read a measure as ``double``; blank text is 0, NULL stays NULL.
+    """Read number text as ``double``, fractions included; blank text is 0, NULL stays NULL.
 
-    This is the implicit text-to-float conversion a division applies to a
-    text operand. Text that is not a number becomes NULL.
+    Ratios use this: '12.0' deaths divide like 12. Text that is not a number
+    (names such as 'NaN' too) raises ``USER_RAISED_EXCEPTION`` and fails the job.
     """
     c = _as_col(c)
     t = F.trim(c.cast("string"))
     return (
         F.when(c.isNull(), F.lit(None).cast("double"))
         .when(t == F.lit(""), F.lit(0.0))
-        .otherwise(t.try_cast("double"))
+        .when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+        .otherwise(F.raise_error(F.concat(F.lit("not a number: '"), c.cast("string"), F.lit("'"))).cast("double"))
     )
 
 

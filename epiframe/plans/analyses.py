@@ -11,8 +11,8 @@ Conventions shared by all of them:
 * Country rows are rows with a non-NULL continent (see ``country_rows``).
 * ``total_*`` columns are cumulative and are reduced with MAX; ``new_*``
   columns are daily and are reduced with SUM.
-* Count text is converted with the strict ``to_count``; percentages use
-  ``pct`` (NULL on a zero divisor).
+* Count text is converted with the strict ``to_count``, or ``to_measure`` where
+  it only enters a ratio; percentages use ``pct`` (NULL on a zero divisor).
 * Pass-through columns keep their input type (``total_deaths`` stays text).
 * Rankings break ties by their group keys, so results are deterministic.
 """
@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.functions import is_whole_count, pct, to_count
+from epiframe.functions import is_whole_count, pct, to_count, to_measure
 from epiframe.operators import aggregate_rows, country_rows, location_rows, top_row
 from epiframe.operators.joins import join_on_location_date
 from epiframe.operators.running import daily_running_sum
@@ -48,7 +48,7 @@ def case_fatality_series(deaths: DataFrame, location: str = DEFAULT_COUNTRY) ->
         "date",
         "total_cases",
         "total_deaths",
-        pct(to_count("total_deaths"), "total_cases").alias("death_percentage"),
+        pct(to_measure("total_deaths"), "total_cases").alias("death_percentage"),
     ).orderBy("location", "date")
 
 
@@ -134,7 +134,7 @@ def world_fatality_series(deaths: DataFrame, world: str = DEFAULT_WORLD) -> Data
         "date",
         "total_deaths",
         "total_cases",
-        pct(to_count("total_deaths"), "total_cases").alias("global_death_percentage"),
+        pct(to_measure("total_deaths"), "total_cases").alias("global_death_percentage"),
     )
 
 
@@ -150,7 +150,7 @@ def latest_world_fatality(deaths: DataFrame, world: str = DEFAULT_WORLD) -> Data
         [
             F.desc("date"),
             F.desc_nulls_last("total_cases"),
-            F.desc_nulls_last(to_count("total_deaths")),
+            F.desc_nulls_last(to_measure("total_deaths")),
         ],
     )
 
@@ -180,12 +180,13 @@ def daily_vaccination_totals(deaths: DataFrame, vaccinations: DataFrame) -> Data
     )
     dose_days = vaccinations.groupBy("location", "date").agg(
         F.sum(to_count("new_vaccinations", strict=False)).alias("doses"),
-        F.min(F.when(~is_whole_count("new_vaccinations"), F.col("new_vaccinations"))).alias("bad_text"),
+        F.count(F.when(~is_whole_count("new_vaccinations"), F.lit(1))).alias("bad_values"),
     )
+    message = F.concat(F.lit("new_vaccinations holds text that is not a whole-number count: "), "location", F.lit(" "), F.col("date").cast("string"))
     day = case_days.join(dose_days, on=["location", "date"], how="inner").select(
         "location",
         "date",
-        F.when(F.col("bad_text").isNotNull(), to_count(F.col("bad_text")))
+        F.when(F.col("bad_values") > 0, F.raise_error(message).cast("bigint"))
         .otherwise(F.col("case_rows") * F.col("doses"))
         .alias("day_doses"),
     )

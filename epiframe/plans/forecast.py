@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from epiframe.functions import to_count
 from epiframe.operators import country_rows, join_null_safe
-from epiframe.operators.dedupe import distinct_rows
 
 SERIES = ["location", "subregion"]
 HORIZON = 28
@@ -38,10 +37,8 @@ GROWTH_BOUNDS = (0.5, 2.0)
 
 
 def daily_new_cases(deaths: DataFrame) -> DataFrame:
-    """One row per country series and day: the largest new_cases among distinct rows."""
-    rows = distinct_rows(
-        country_rows(deaths).filter(F.col("date").isNotNull()), [*SERIES, "date", "new_cases"]
-    )
+    """One row per country series and day: the largest new_cases."""
+    rows = country_rows(deaths).filter(F.col("date").isNotNull())
     return rows.groupBy(*SERIES, "date").agg(F.max("new_cases").alias("new_cases"))
 
 
@@ -127,9 +124,7 @@ DEATH_LAG = 14
 
 def daily_cases_and_deaths(deaths: DataFrame) -> DataFrame:
     """One row per country series and day: largest new_cases and largest new_deaths count."""
-    rows = distinct_rows(
-        country_rows(deaths).filter(F.col("date").isNotNull()), [*SERIES, "date", "new_cases", "new_deaths"]
-    )
+    rows = country_rows(deaths).filter(F.col("date").isNotNull())
     return rows.groupBy(*SERIES, "date").agg(
         F.max("new_cases").alias("new_cases"), F.max(to_count("new_deaths")).alias("new_deaths")
     )

@@ -1,8 +1,9 @@
 """Jobs: each analysis as a function of ``(spark, data_dir)``.
 
 ``data_dir`` is a folder holding ``case_deaths.parquet``,
-``vaccinations.parquet`` and ``case_death_updates.parquet``. Each job reads
-what it needs under the declared schemas and returns a DataFrame; only the
+``vaccinations.parquet`` and ``case_death_updates.parquet``, or a mapping from
+these names (without ``.parquet``) to catalog tables; only loads need a folder.
+Each job reads what it needs under the declared schemas and returns a DataFrame; only the
 snapshot, view, load, export and batch jobs write anything.
 """
 
@@ -17,6 +18,7 @@ from epiframe.plans.batch import run_batch
 from epiframe.sources import (
     CASE_DEATHS,
     VACCINATIONS,
+    PanelSource,
     read_case_death_updates,
     read_case_deaths,
     read_vaccinations,
@@ -30,51 +32,51 @@ from epiframe.sources.writers import output_root, overwrite_splits, rewrite_tabl
 CASE_DEATHS_TABLE = "case_deaths"
 
 
-def country_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_timeline(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return analyses.country_timeline(read_case_deaths(spark, data_dir))
 
 
-def case_fatality_series(spark: SparkSession, data_dir: str, location: str = analyses.DEFAULT_COUNTRY) -> DataFrame:
+def case_fatality_series(spark: SparkSession, data_dir: PanelSource, location: str = analyses.DEFAULT_COUNTRY) -> DataFrame:
     return analyses.case_fatality_series(read_case_deaths(spark, data_dir), location)
 
 
-def infection_rate_series(spark: SparkSession, data_dir: str, location: str = analyses.DEFAULT_COUNTRY) -> DataFrame:
+def infection_rate_series(spark: SparkSession, data_dir: PanelSource, location: str = analyses.DEFAULT_COUNTRY) -> DataFrame:
     return analyses.infection_rate_series(read_case_deaths(spark, data_dir), location)
 
 
-def peak_infection_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_infection_ranking(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return analyses.peak_infection_ranking(read_case_deaths(spark, data_dir))
 
 
-def country_death_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_death_ranking(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return analyses.country_death_ranking(read_case_deaths(spark, data_dir))
 
 
-def region_death_ranking(spark: SparkSession, data_dir: str, world: str = analyses.DEFAULT_WORLD) -> DataFrame:
+def region_death_ranking(spark: SparkSession, data_dir: PanelSource, world: str = analyses.DEFAULT_WORLD) -> DataFrame:
     return analyses.region_death_ranking(read_case_deaths(spark, data_dir), world)
 
 
-def global_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_daily_totals(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return analyses.global_daily_totals(read_case_deaths(spark, data_dir))
 
 
-def world_fatality_series(spark: SparkSession, data_dir: str, world: str = analyses.DEFAULT_WORLD) -> DataFrame:
+def world_fatality_series(spark: SparkSession, data_dir: PanelSource, world: str = analyses.DEFAULT_WORLD) -> DataFrame:
     return analyses.world_fatality_series(read_case_deaths(spark, data_dir), world)
 
 
-def latest_world_fatality(spark: SparkSession, data_dir: str, world: str = analyses.DEFAULT_WORLD) -> DataFrame:
+def latest_world_fatality(spark: SparkSession, data_dir: PanelSource, world: str = analyses.DEFAULT_WORLD) -> DataFrame:
     return analyses.latest_world_fatality(read_case_deaths(spark, data_dir), world)
 
 
-def cumulative_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_vaccinations(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return analyses.cumulative_vaccinations(read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir))
 
 
-def vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def vaccination_coverage(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return analyses.vaccination_coverage(read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir))
 
 
-def vaccination_snapshot(spark: SparkSession, data_dir: str, name: str = publish.DEFAULT_SNAPSHOT) -> DataFrame:
+def vaccination_snapshot(spark: SparkSession, data_dir: PanelSource, name: str = publish.DEFAULT_SNAPSHOT) -> DataFrame:
     return publish.vaccination_snapshot(
         read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir), name
     )
@@ -82,7 +84,7 @@ def vaccination_snapshot(spark: SparkSession, data_dir: str, name: str = publish
 
 def region_death_view(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: PanelSource,
     name: str = publish.DEFAULT_VIEW,
     world: str = analyses.DEFAULT_WORLD,
 ) -> DataFrame:
@@ -90,6 +92,8 @@ def region_death_view(
 
     Each folder's files get a table of their own, so views over other folders stay as they are.
     """
+    if not isinstance(data_dir, str):
+        return publish.region_death_view(spark, data_dir[CASE_DEATHS], name, world)
     path = table_path(data_dir, CASE_DEATHS)
     table = f"{CASE_DEATHS_TABLE}_{zlib.crc32(qualified_path(spark, path).encode()):08x}"
     base = register_files(spark, table, path, CASE_DEATHS)
@@ -100,122 +104,122 @@ def region_death_view(
 # Reports over one or both tables -------------------------------------------------
 
 
-def aggregate_area_timeline(spark: SparkSession, data_dir: str, world: str = analyses.DEFAULT_WORLD) -> DataFrame:
+def aggregate_area_timeline(spark: SparkSession, data_dir: PanelSource, world: str = analyses.DEFAULT_WORLD) -> DataFrame:
     return totals.aggregate_area_timeline(read_case_deaths(spark, data_dir), world)
 
 
-def case_fatality_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_fatality_all_countries(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return totals.case_fatality_all_countries(read_case_deaths(spark, data_dir))
 
 
-def infection_rate_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def infection_rate_all_countries(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return totals.infection_rate_all_countries(read_case_deaths(spark, data_dir))
 
 
-def continent_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def continent_daily_totals(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return totals.continent_daily_totals(read_case_deaths(spark, data_dir))
 
 
-def world_vs_country_totals(spark: SparkSession, data_dir: str, world: str = analyses.DEFAULT_WORLD) -> DataFrame:
+def world_vs_country_totals(spark: SparkSession, data_dir: PanelSource, world: str = analyses.DEFAULT_WORLD) -> DataFrame:
     return totals.world_vs_country_totals(read_case_deaths(spark, data_dir), world)
 
 
-def district_vs_national_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_vs_national_totals(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return totals.district_vs_national_totals(read_case_deaths(spark, data_dir))
 
 
-def weekly_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_country_totals(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return totals.weekly_country_totals(read_case_deaths(spark, data_dir))
 
 
-def deaths_per_population_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def deaths_per_population_ranking(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return totals.deaths_per_population_ranking(read_case_deaths(spark, data_dir))
 
 
-def top_countries_per_continent(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def top_countries_per_continent(spark: SparkSession, data_dir: PanelSource, k: int = 5) -> DataFrame:
     return totals.top_countries_per_continent(read_case_deaths(spark, data_dir), k)
 
 
-def population_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_revision_report(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return totals.population_revision_report(read_case_deaths(spark, data_dir))
 
 
-def continent_vaccination_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def continent_vaccination_totals(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return totals.continent_vaccination_totals(read_vaccinations(spark, data_dir))
 
 
-def latest_vaccination_coverage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_vaccination_coverage_ranking(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return totals.latest_vaccination_coverage_ranking(read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir))
 
 
-def vaccination_rollout_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def vaccination_rollout_start(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return totals.vaccination_rollout_start(read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir))
 
 
-def gap_days_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_days_report(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return series.gap_days_report(read_case_deaths(spark, data_dir))
 
 
-def forward_filled_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_filled_totals(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return series.forward_filled_totals(read_case_deaths(spark, data_dir))
 
 
-def seven_day_average_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def seven_day_average_new_cases(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return series.seven_day_average_new_cases(read_case_deaths(spark, data_dir))
 
 
-def running_vs_reported_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_vs_reported_totals(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return series.running_vs_reported_totals(read_case_deaths(spark, data_dir))
 
 
-def downward_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def downward_revision_report(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return series.downward_revision_report(read_case_deaths(spark, data_dir))
 
 
-def peak_new_cases_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_new_cases_day(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return series.peak_new_cases_day(read_case_deaths(spark, data_dir))
 
 
-def latest_row_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_row_per_location(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return series.latest_row_per_location(read_case_deaths(spark, data_dir))
 
 
-def typed_case_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_case_deaths(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return quality.typed_case_deaths(read_case_deaths(spark, data_dir))
 
 
-def typed_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_vaccinations(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return quality.typed_vaccinations(read_vaccinations(spark, data_dir))
 
 
-def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_key_report(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return quality.duplicate_key_report(read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir))
 
 
-def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return quality.late_arrival_profile(read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir))
 
 
-def location_name_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_name_anomalies(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return quality.location_name_anomalies(read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir))
 
 
-def join_coverage_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_coverage_by_location(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return quality.join_coverage_by_location(read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir))
 
 
-def approx_reporting_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reporting_locations(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return quality.approx_reporting_locations(read_case_deaths(spark, data_dir))
 
 
-def daily_fatality_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_fatality_percentiles(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     return quality.daily_fatality_percentiles(read_case_deaths(spark, data_dir))
 
 
 # Jobs that write ------------------------------------------------------------------
 
 
-def count_text_quarantine(spark: SparkSession, data_dir: str, table: str = "count_text_quarantine") -> DataFrame:
+def count_text_quarantine(spark: SparkSession, data_dir: PanelSource, table: str = "count_text_quarantine") -> DataFrame:
     """Write every non-numeric count value of the three tables to quarantine table ``table``."""
     bad = quality.count_text_quarantine(
         read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir), read_case_death_updates(spark, data_dir)
@@ -223,20 +227,22 @@ def count_text_quarantine(spark: SparkSession, data_dir: str, table: str = "coun
     return write_table(bad, table)
 
 
-def quarantine_bad_updates(spark: SparkSession, data_dir: str, table: str = "case_death_updates_quarantine") -> DataFrame:
+def quarantine_bad_updates(spark: SparkSession, data_dir: PanelSource, table: str = "case_death_updates_quarantine") -> DataFrame:
     """Write the update rows that cannot be applied, with their reason, to table ``table``."""
     return write_table(quality.quarantine_bad_updates(read_case_death_updates(spark, data_dir)), table)
 
 
-def apply_case_death_updates(spark: SparkSession, data_dir: str, table: str = "case_deaths_current") -> DataFrame:
-    """Load the case files into table ``table``, then merge the good updates into it in place.
+def apply_case_death_updates(spark: SparkSession, data_dir: PanelSource, table: str = "case_deaths_current") -> DataFrame:
+    """Write the case rows with the good updates merged in as table ``table``.
 
-    Bad updates are written to the update quarantine table and never applied.
+    The case rows may come from that same table, which is then rewritten in
+    place. Bad updates are written to the update quarantine table and never applied.
     """
     delivered = read_case_death_updates(spark, data_dir)
     write_table(quality.quarantine_bad_updates(delivered), f"{table}_update_quarantine")
-    write_table(read_case_deaths(spark, data_dir), table)
-    return rewrite_table(spark, table, lambda current: updates.apply_updates(current, delivered))
+    if not isinstance(data_dir, str) and data_dir[CASE_DEATHS] == table:
+        return rewrite_table(spark, table, lambda current: updates.apply_updates(current, delivered))
+    return write_table(updates.apply_updates(read_case_deaths(spark, data_dir), delivered), table)
 
 
 def load_case_deaths(spark: SparkSession, data_dir: str, table: str = "case_deaths_loaded") -> DataFrame:
@@ -247,7 +253,7 @@ def load_vaccinations(spark: SparkSession, data_dir: str, table: str = "vaccinat
     return load_table(spark, data_dir, VACCINATIONS, table)
 
 
-def export_country_timeline_by_continent(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_country_timeline_by_continent(spark: SparkSession, data_dir: PanelSource, output_dir: str | None = None) -> DataFrame:
     """Write the country rows, continent added, as one folder per continent (whole output replaced)."""
     path = output_dir or f"{output_root(spark)}/country_timeline_by_continent"
     rows = totals.country_rows(read_case_deaths(spark, data_dir)).select(
@@ -258,18 +264,16 @@ def export_country_timeline_by_continent(spark: SparkSession, data_dir: str, out
 
 def export_vaccination_coverage(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: PanelSource,
     continents: list[str] | None = None,
     table: str = "vaccination_coverage_by_continent",
 ) -> DataFrame:
     """Store coverage rows in a table split by continent, replacing only the continents refreshed."""
     rows = analyses.vaccination_coverage(read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir))
-    if continents is not None:
-        rows = rows.filter(rows.continent.isin(list(continents)))
-    return overwrite_splits(rows, table, "continent", None if continents is None else list(continents))
+    return overwrite_splits(rows, table, "continent", continents)
 
 
-def analysis_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def analysis_batch(spark: SparkSession, data_dir: PanelSource, output_dir: str | None = None) -> DataFrame:
     """Run the thirteen core analyses with default parameters, write each, and return the manifest."""
     out = output_dir or f"{output_root(spark)}/analysis_batch"
     core = {
@@ -291,21 +295,21 @@ def analysis_batch(spark: SparkSession, data_dir: str, output_dir: str | None =
     return manifest
 
 
-def new_cases_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_cases_forecast(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     """Forecast each country series' daily new cases for the last 28 days of the data."""
     return forecast.new_cases_forecast(read_case_deaths(spark, data_dir))
 
 
-def reproduction_number_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def reproduction_number_estimate(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     """Daily effective reproduction number per country series from its case series."""
     return transmission.reproduction_number_estimate(read_case_deaths(spark, data_dir))
 
 
-def death_forecast_from_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def death_forecast_from_cases(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     """Forecast each country series' daily deaths for the last 28 days from lagged cases."""
     return forecast.death_forecast_from_cases(read_case_deaths(spark, data_dir))
 
 
-def epidemic_wave_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def epidemic_wave_fit(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
     """Waves of each country series with observed and fitted peak day and size."""
     return waves.epidemic_wave_fit(read_case_deaths(spark, data_dir))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.functions import pct, per_million, to_count
+from epiframe.functions import pct, per_million, to_count, to_measure
 from epiframe.operators import aggregate_rows, country_rows, national_rows, top_k_per_group
 from epiframe.plans.analyses import DEFAULT_WORLD, vaccination_coverage
 from epiframe.operators.running import daily_running_sum
@@ -42,7 +42,7 @@ def case_fatality_all_countries(deaths: DataFrame) -> DataFrame:
         "date",
         "total_cases",
         "total_deaths",
-        pct(to_count("total_deaths"), "total_cases").alias("death_percentage"),
+        pct(to_measure("total_deaths"), "total_cases").alias("death_percentage"),
     )
 
 
@@ -159,43 +159,31 @@ def population_revision_report(deaths: DataFrame) -> DataFrame:
     ``first_change_date`` is the earliest day whose population differs from
     the one on the country's earliest dated row with a population; NULL when
     that first day itself holds several values.
+
+    Rows are reduced to each value's first day. The earliest of these days
+    belongs to the first value, the next one to the first change.
     """
     values = (
         national_rows(country_rows(deaths))
         .filter(F.col("population").isNotNull())
-        .select("location", "date", "population")
-        .distinct()
+        .groupBy("location", "population")
+        .agg(F.min("date").alias("__first"))
     )
-    per_location = (
+    firsts = F.array_sort("__firsts")
+    start, change = F.get(firsts, F.lit(0)), F.get(firsts, F.lit(1))
+    return (
         values.groupBy("location")
         .agg(
-            F.countDistinct("population").alias("population_values"),
+            F.count(F.lit(1)).alias("population_values"),
             F.min("population").alias("min_population"),
             F.max("population").alias("max_population"),
-            F.min("date").alias("__base_date"),
+            F.collect_list("__first").alias("__firsts"),
         )
         .filter(F.col("population_values") >= 2)
-    )
-    base = (
-        values.join(per_location.select("location", "__base_date"), on="location")
-        .filter(F.col("date") == F.col("__base_date"))
-        .groupBy("location")
-        .agg(F.count(F.lit(1)).alias("__base_values"), F.max("population").alias("__base_population"))
-    )
-    changes = (
-        values.filter(F.col("date").isNotNull())
-        .join(base, on="location")
-        .filter(F.col("population") != F.col("__base_population"))
-        .groupBy("location")
-        .agg(F.min("date").alias("__change"))
-    )
-    return (
-        per_location.join(base, on="location", how="left")
-        .join(changes, on="location", how="left")
         .select(
             "location",
             "population_values",
-            F.when(F.col("__base_values") == 1, F.col("__change")).alias("first_change_date"),
+            F.when(start < change, change).alias("first_change_date"),
             "min_population",
             "max_population",
         )

@@ -9,6 +9,7 @@ from epiframe.sources.schemas import (
     VACCINATIONS_SCHEMA,
 )
 from epiframe.sources.tables import (
+    PanelSource,
     read_case_death_updates,
     read_case_deaths,
     read_table,
@@ -23,6 +24,7 @@ __all__ = [
     "CASE_DEATH_UPDATES_SCHEMA",
     "VACCINATIONS",
     "VACCINATIONS_SCHEMA",
+    "PanelSource",
     "read_case_death_updates",
     "read_case_deaths",
     "read_table",

@@ -67,6 +67,11 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(where).toString()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def register_files(spark: SparkSession, name: str, path: str, table: str | None = None) -> str:
     """Name the Parquet data at ``path`` as external catalog table ``name``.
 

@@ -8,7 +8,11 @@ be guarded before they run.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from epiframe.sources.schemas import COUNT_COLUMNS, REQUIRED_COLUMNS, SCHEMAS
 from epiframe.sources.tables import table_path
@@ -20,13 +24,23 @@ class SchemaMismatch(ValueError):
 
 
 def check_files(spark: SparkSession, path: str, table: str) -> None:
-    """Compare the files' own schema with the declared one for the required columns.
+    """Compare every file's schema with the declared one for the required columns.
 
-    Reads only Parquet footers; ``mergeSchema`` makes Spark read every
-    file's footer in a distributed job, so a file with a conflicting type
-    fails here too.
+    ``mergeSchema`` makes Spark read all footers in a distributed job, which
+    shows wrong types and columns that no file has. A column that only some
+    files lack reads as NULL there, so each file with values in all required
+    columns is complete; only the others' footers are looked at one by one.
     """
-    found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    merged = spark.read.option("mergeSchema", "true").parquet(path)
+    _check_schema(merged.schema, path, table)
+    values = [F.count(c).alias(c) for c in REQUIRED_COLUMNS[table]]
+    per_file = merged.groupBy(F.col("_metadata.file_path").alias("file")).agg(*values)
+    doubtful = per_file.filter(F.least(*REQUIRED_COLUMNS[table]) == 0).select("file")
+    for row in doubtful.toLocalIterator():
+        _check_schema(spark.read.parquet(unquote(row["file"])).schema, row["file"], table)
+
+
+def _check_schema(found: StructType, path: str, table: str) -> None:
     actual = {f.name: f.dataType for f in found.fields}
     declared = {f.name: f.dataType for f in SCHEMAS[table].fields}
     problems = []

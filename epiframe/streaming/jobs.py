@@ -18,25 +18,19 @@ Design:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from epiframe.functions import pct, to_count
+from epiframe.functions import pct, to_count, to_measure
 from epiframe.operators import country_rows, join_null_safe, location_rows
 from epiframe.plans.analyses import DEFAULT_WORLD, cumulative_vaccination_rows
 from epiframe.plans.quality import update_problem
 from epiframe.plans.updates import KEY, winning_updates
-from epiframe.sources.catalog import ensure_checkpoint_dir
+from epiframe.sources.catalog import ensure_checkpoint_dir, path_exists
 from epiframe.sources.schemas import CASE_DEATHS_SCHEMA, SCHEMAS
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    where = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
-
-
-
 def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files under ``source`` (a folder or glob) with ``table``'s declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table])
@@ -117,7 +111,7 @@ def latest_world_fatality(
             F.struct(
                 F.col("date").alias("date"),
                 F.col("total_cases").alias("total_cases"),
-                to_count("total_deaths").alias("deaths"),
+                to_measure("total_deaths").alias("deaths"),
                 F.col("total_deaths").alias("total_deaths"),
                 F.col("location").alias("location"),
             )
@@ -184,11 +178,9 @@ def cumulative_vaccinations(
     return query
 
 
-BUCKETS = 16
-
-
-def _bucket(df: DataFrame):
-    return F.pmod(F.xxhash64(F.col("location")), F.lit(BUCKETS)).cast("int")
+def _bucket(buckets: int) -> Column:
+    """A row's bucket by series and month, so that one large location spreads over many."""
+    return F.pmod(F.xxhash64("location", "subregion", F.trunc("date", "month")), F.lit(buckets)).cast("int")
 
 
 def case_death_updates(
@@ -198,10 +190,11 @@ def case_death_updates(
     quarantine_path: str,
     checkpoint: str,
     once: bool = True,
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Merge arriving updates into the case table, newest delivery per key winning.
 
-    The result folder holds the case rows split into buckets of location,
+    The result folder holds the case rows split into ``buckets`` by series and month,
     with the ``update_id`` of applied updates (NULL for original rows). Each
     batch: bad rows go to ``quarantine_path/batch_id=<id>``; for the buckets
     the good rows touch, the stored rows are read, the batch's winners are
@@ -214,12 +207,12 @@ def case_death_updates(
     names = [f.name for f in CASE_DEATHS_SCHEMA.fields]
 
     def initial() -> None:
-        if _exists(spark, f"{result_path}/_SUCCESS"):
+        if path_exists(spark, f"{result_path}/_SUCCESS"):
             return
-        if _exists(spark, f"{checkpoint}/commits"):
+        if path_exists(spark, f"{checkpoint}/commits"):
             raise RuntimeError(f"{result_path} is incomplete although updates were merged into it; restore it first")
         (
-            deaths.select(*names, F.lit(None).cast("bigint").alias("update_id"), _bucket(deaths).alias("bucket"))
+            deaths.select(*names, F.lit(None).cast("bigint").alias("update_id"), _bucket(buckets).alias("bucket"))
             .write.mode("overwrite")
             .partitionBy("bucket")
             .parquet(result_path)
@@ -231,10 +224,10 @@ def case_death_updates(
             f"{quarantine_path}/batch_id={batch_id}"
         )
         winners = winning_updates(batch, keep_update_id=True)
-        buckets = [r[0] for r in winners.select(_bucket(winners)).distinct().collect()]
-        if not buckets:
+        touched = [r[0] for r in winners.select(_bucket(buckets)).distinct().collect()]
+        if not touched:
             return
-        current = spark.read.parquet(result_path).filter(F.col("bucket").isin(buckets)).drop("bucket")
+        current = spark.read.parquet(result_path).filter(F.col("bucket").isin(touched)).drop("bucket")
         candidates = current.filter(F.col("update_id").isNotNull()).unionByName(winners)
         newest = candidates.groupBy(*KEY).agg(
             F.max(F.struct("loaded_at", "update_id", *[F.col(c).alias(f"__{c}") for c in names if c not in KEY])).alias("w")
@@ -243,7 +236,7 @@ def case_death_updates(
         originals = current.filter(F.col("update_id").isNull())
         kept = join_null_safe(originals, newest.select(*KEY), KEY, how="left_anti")
         merged = kept.select(*names, "update_id").unionByName(newest.select(*names, "update_id"))
-        frozen = merged.withColumn("bucket", _bucket(merged)).checkpoint(eager=True)
+        frozen = merged.withColumn("bucket", _bucket(buckets)).checkpoint(eager=True)
         (
             frozen.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -3,15 +3,18 @@
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from epiframe.functions import to_count
+from epiframe.functions import to_count, to_measure
 from epiframe.operators.dedupe import distinct_rows
-from epiframe.plans import jobs
+from epiframe.plans import jobs, totals
 from epiframe.plans.quality import approx_reporting_locations
 from epiframe.plans.transmission import reproduction_number_estimate
 from epiframe.plans.waves import epidemic_wave_fit
+from epiframe.sources.loaders import SchemaMismatch, load_table
 from epiframe.sources.schemas import CASE_DEATHS_SCHEMA
+from epiframe.sources.writers import overwrite_splits
 
 NAMES = [f.name for f in CASE_DEATHS_SCHEMA.fields]
 
@@ -68,3 +71,50 @@ def test_views_over_two_folders_show_their_own_rows(spark, tmp_path):
     first = jobs.region_death_view(spark, str(tmp_path / "mnt/data"), name="view_one")
     second = jobs.region_death_view(spark, str(tmp_path / "data"), name="view_two")
     assert [first.first()[1], second.first()[1], spark.table("view_one").first()[1]] == [7, 9, 7]
+
+
+def test_measures_read_fractions_and_refuse_other_text(spark):
+    df = spark.createDataFrame([("12.0",), (" 7 ",), ("",), (None,)], "t string")
+    assert [r[0] for r in df.select(to_measure("t")).collect()] == [12.0, 7.0, 0.0, None]
+    for text in ("NaN", "1,204", "12\n", "1e"):
+        with pytest.raises(Exception, match="not a number"):
+            spark.createDataFrame([(text,)], "t string").select(to_measure("t")).collect()
+
+
+def test_first_population_change(spark):
+    d = days(6)
+    rows = [{"location": "A", "date": d[k], "population": p} for k, p in enumerate((5.0, 5.0, 6.0, 5.0, 7.0))]
+    rows += [{"location": "B", "date": d[0], "population": p} for p in (1.0, 2.0)] + [{"location": "B", "date": d[3], "population": 3.0}]
+    rows += [{"location": "C", "date": d[1], "population": 1.0}, {"location": "C", "population": 2.0}]
+    found = {r["location"]: (r["population_values"], r["first_change_date"]) for r in totals.population_revision_report(panel(spark, rows)).collect()}
+    assert found == {"A": (3, d[2]), "B": (3, None), "C": (2, None)}
+
+
+def test_load_refuses_one_file_without_a_required_column(spark, tmp_path):
+    path = str(tmp_path / "case_deaths.parquet")
+    rows = panel(spark, [{"date": days(1)[0], "population": 1.0, "total_cases": 1.0, "new_cases": 1.0, "total_deaths": "1", "new_deaths": "1"}])
+    rows.write.parquet(path)
+    load_table(spark, str(tmp_path), "case_deaths", "load_with_whole_files")
+    rows.drop("new_deaths").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="new_deaths"):
+        load_table(spark, str(tmp_path), "case_deaths", "load_with_a_short_file")
+    assert not spark.catalog.tableExists("load_with_a_short_file")
+
+
+def test_refreshing_an_emptied_split_clears_only_that_split(spark):
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "continent string, n int")
+
+    overwrite_splits(rows(("North", 1), ("O'Land", 2), ("", 3)), "splits_refreshed", "continent")
+    back = overwrite_splits(rows(("O'Land", 5), ("", 9)), "splits_refreshed", "continent", ["North", "O'Land"])
+    assert [tuple(r) for r in back.collect()] == [("O'Land", 5)]
+    assert sorted(tuple(r) for r in spark.table("splits_refreshed").select("continent", "n").collect()) == [("", 3), ("O'Land", 5)]
+
+
+def test_rankings_read_a_table_with_merged_corrections(spark, data_root):
+    folder = f"{data_root}/odd"
+    merged = jobs.apply_case_death_updates(spark, folder, table="case_deaths_merged")
+    tables = {"case_deaths": "case_deaths_merged"}
+    want = {r[0]: r[1] for r in merged.where("continent IS NOT NULL").groupBy("location").agg(F.max(to_count("total_deaths"))).collect()}
+    found = {r[0]: r[1] for r in jobs.country_death_ranking(spark, tables).collect()}
+    assert found == want != {r[0]: r[1] for r in jobs.country_death_ranking(spark, folder).collect()}

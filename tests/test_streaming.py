@@ -73,3 +73,19 @@ def test_update_merge_survives_restart(spark, scratch, folder):
     got = spark.read.parquet(f"{base}/result").drop("bucket", "update_id")
     want = updates.apply_updates(deaths, read_case_death_updates(spark, folder))
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_death_ranking_survives_restart(spark, scratch, folder):
+    base = _run_twice(spark, scratch, folder, "case_deaths", "ranking",
+                      lambda s, b: streaming.country_death_ranking(s, f"{b}/result", f"{b}/ckpt"))
+    want = analyses.country_death_peaks(read_case_deaths(spark, folder))
+    assert _rows(spark.read.parquet(f"{base}/result").select(*want.columns)) == _rows(want)
+
+
+def test_arrival_monitor_survives_restart(spark, scratch, folder):
+    base = _run_twice(spark, scratch, folder, "case_deaths", "arrivals",
+                      lambda s, b: streaming.arrival_monitor(s, f"{b}/result", f"{b}/ckpt"))
+    want = read_case_deaths(spark, folder).groupBy(F.to_date("loaded_at").alias("arrival_day")).agg(
+        F.count("*").alias("rows"), F.count_if(F.datediff(F.to_date("loaded_at"), "date") > 7).alias("late_rows"), F.count_distinct("location").alias("locations")
+    )
+    assert _rows(spark.read.parquet(f"{base}/result").select(*want.columns)) == _rows(want)
