@@ -15,6 +15,7 @@ from epiframe.streaming.jobs import (
     global_daily_totals,
     ingest_case_deaths,
     latest_world_fatality,
+    read_cumulative_vaccinations,
     read_stream,
 )
 
@@ -26,5 +27,6 @@ __all__ = [
     "global_daily_totals",
     "ingest_case_deaths",
     "latest_world_fatality",
+    "read_cumulative_vaccinations",
     "read_stream",
 ]

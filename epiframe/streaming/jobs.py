@@ -10,10 +10,10 @@ Design:
   mode each micro-batch emits the whole (small) result, which
   ``foreachBatch`` writes over the result folder: replaying a batch after a
   failure writes the same rows again.
-* Jobs whose result depends on every row (running vaccination totals, the
-  merge of updates) store each micro-batch's rows under a folder named by
-  its batch id (rewriting that folder on replay) and recompute only the
-  locations or buckets the batch touched.
+* Running vaccination totals store each micro-batch's rows and day sums under
+  folders named by its batch id, which a replay rewrites, and renew only the
+  totals per location and day. The merge of updates rewrites only the buckets
+  that the batch touched.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from epiframe.functions import pct, to_count, to_measure
 from epiframe.operators import country_rows, join_null_safe, location_rows
-from epiframe.plans.analyses import DEFAULT_WORLD, cumulative_vaccination_rows
+from epiframe.operators.running import daily_running_sum
+from epiframe.plans.analyses import DEFAULT_WORLD, vaccination_pairs
 from epiframe.plans.quality import update_problem
 from epiframe.plans.updates import KEY, winning_updates
 from epiframe.sources.catalog import ensure_checkpoint_dir, path_exists
@@ -148,36 +149,42 @@ def arrival_monitor(stream: DataFrame, result_path: str, checkpoint: str, once:
 
 
 def cumulative_vaccinations(
-    stream: DataFrame, deaths: DataFrame, store_path: str, result_path: str, checkpoint: str, once: bool = True
+    stream: DataFrame, deaths: DataFrame, result_path: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
     """Maintain running vaccination totals per country as vaccination rows arrive.
 
-    Each batch's rows are stored under ``store_path/batch_id=<id>``; the
-    locations it touched are then recomputed from all stored rows and the
-    case table, and only their folders of the result are replaced, so a
-    late row updates its own and all later dates.
+    A batch's rows are paired with the case rows of its dates once and stored
+    under ``pairs/batch_id=<id>`` of the result folder, and their doses per
+    location and day under ``day_doses/batch_id=<id>``. Only the running
+    ``totals`` per location and day are computed anew, from the day sums of all
+    batches, so a late row updates its own and all later dates without reading
+    earlier rows again. ``read_cumulative_vaccinations`` puts both together.
     """
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}")
-        touched = batch.select("location").filter(F.col("location").isNotNull()).distinct()
-        stored = spark.read.schema(SCHEMAS["vaccinations"]).parquet(store_path)
-        vacc = stored.join(touched, on="location", how="left_semi")
-        case = deaths.join(touched, on="location", how="left_semi")
-        rows = cumulative_vaccination_rows(case, vacc).withColumn("location_folder", F.concat(F.lit("v_"), F.col("location")))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("location_folder")
-            .parquet(result_path)
-        )
+        pairs, doses = (f"{result_path}/{part}/batch_id={batch_id}" for part in ("pairs", "day_doses"))
+        dates = [r[0] for r in batch.select("date").filter(F.col("date").isNotNull()).distinct().collect()]
+        vaccination_pairs(deaths.filter(F.col("date").isin(dates)), batch).write.mode("overwrite").parquet(pairs)
+        daily = spark.read.parquet(pairs).groupBy("location", "date").agg(F.sum(to_count("new_vaccinations")).alias("doses"))
+        daily.write.mode("overwrite").parquet(doses)
+        days = spark.read.parquet(f"{result_path}/day_doses").groupBy("location", "date").agg(F.sum("doses").alias("doses"))
+        totals = daily_running_sum(days, ["location"], "date", "doses", "rolling_total_vaccinations")
+        totals.drop("doses").write.mode("overwrite").parquet(f"{result_path}/totals")
 
     query = _start(stream.writeStream.foreachBatch(process), checkpoint, once, "cumulative_vaccinations")
     _run(query, once)
     return query
 
 
+def read_cumulative_vaccinations(spark: SparkSession, result_path: str) -> DataFrame:
+    """The rows that ``cumulative_vaccinations`` has stored so far, each with its running total."""
+    totals = spark.read.parquet(f"{result_path}/totals")
+    return spark.read.parquet(f"{result_path}/pairs").join(totals, on=["location", "date"], how="inner").select(
+        "continent", "location", "date", "population", "new_vaccinations", "rolling_total_vaccinations"
+    )
+
+
 def _bucket(buckets: int) -> Column:
     """A row's bucket by series and month, so that one large location spreads over many."""
     return F.pmod(F.xxhash64("location", "subregion", F.trunc("date", "month")), F.lit(buckets)).cast("int")

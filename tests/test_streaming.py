@@ -60,8 +60,8 @@ def test_latest_world_survives_restart(spark, scratch, folder):
 def test_vaccination_totals_survive_restart(spark, scratch, folder):
     deaths = read_case_deaths(spark, folder)
     base = _run_twice(spark, scratch, folder, "vaccinations", "vacc",
-                      lambda s, b: streaming.cumulative_vaccinations(s, deaths, f"{b}/store", f"{b}/result", f"{b}/ckpt"))
-    got = spark.read.parquet(f"{base}/result").drop("location_folder")
+                      lambda s, b: streaming.cumulative_vaccinations(s, deaths, f"{b}/result", f"{b}/ckpt"))
+    got = streaming.read_cumulative_vaccinations(spark, f"{base}/result")
     want = analyses.cumulative_vaccination_rows(deaths, read_vaccinations(spark, folder))
     assert _rows(got.select(*want.columns)) == _rows(want)
 
