@@ -5,7 +5,8 @@ import re
 
 import pytest
 
-from epiframe.plans import jobs
+from epiframe.plans import analyses, jobs
+from epiframe.sources import read_case_deaths, read_vaccinations
 
 
 def plan(df, capsys):
@@ -51,5 +52,7 @@ def test_no_python_and_partitioned_windows(spark, sf, capsys, name):
 
 def test_running_total_window_runs_on_daily_rows(spark, sf, capsys):
     text = plan(jobs.cumulative_vaccinations(spark, sf), capsys)
-    window_part = text.split("Window")[1]
-    assert "HashAggregate" in text and window_part
+    windows = re.findall(r"^\(\d+\) Window\n(?:.+\n)*", text, re.M)
+    assert len(windows) == 1 and "day_doses" in windows[0] and "new_vaccinations" not in windows[0]
+    days = analyses.daily_vaccination_totals(read_case_deaths(spark, sf), read_vaccinations(spark, sf))
+    assert days.groupBy("location", "date").count().where("count > 1").isEmpty()

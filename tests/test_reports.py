@@ -135,10 +135,13 @@ def test_update_merge_newest_wins_and_is_idempotent(spark):
 
 
 def test_apply_updates_job_rewrites_table_in_place(spark, odd):
-    first = jobs.apply_case_death_updates(spark, odd)
-    n = first.count()
-    again = jobs.apply_case_death_updates(spark, odd)
-    assert again.count() == n
+    want = updates.apply_updates(read_case_deaths(spark, odd), read_case_death_updates(spark, odd))
+    written = jobs.apply_case_death_updates(spark, odd)
+    assert written.exceptAll(want).isEmpty() and want.exceptAll(written).isEmpty()
+    delivered = f"{odd}/case_death_updates.parquet"
+    spark.read.parquet(delivered).createOrReplaceTempView("delivered_again")
+    again = jobs.apply_case_death_updates(spark, {"case_deaths": "case_deaths_current", "case_death_updates": "delivered_again"})
+    assert again.exceptAll(want).isEmpty() and want.exceptAll(again).isEmpty()
     bad = spark.table("case_deaths_current_update_quarantine").count()
     assert bad == quality.quarantine_bad_updates(read_case_death_updates(spark, odd)).count()
 
