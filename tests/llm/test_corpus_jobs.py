@@ -201,6 +201,13 @@ def test_base_scores_equal_word_counts(docs, texts):
         assert np.isclose(r["base_score"], base) and r["score"] < 0
 
 
+def test_word_order_changes_a_score(spark):
+    rows = [(k, "red fox runs over green hills") for k in range(20)] + [(20, "red fox runs over green hills"), (21, "hills fox green over runs red")]
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 20).collect()
+    score = {r["doc_id"]: r["score"] for r in found}
+    assert score[20] > score[21] + 3
+
+
 def test_stated_url_rules_come_first(spark):
     urls = ["http://A.example.COM/en/1", "http://www.example.com/en/1", "http://x.com/en/1", "https://a.net/es/?q", "https://a.net/de/", "https://a.net", None, "no address"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
