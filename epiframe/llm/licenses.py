@@ -1,90 +1,140 @@
 """License notices in documents, found by how well a known wording helps to compress them.
 
-A line with a licensing word is compressed alone and then with each template as
-a raw zstandard dictionary. The template that saves most is the likeliest; the
-line's words are then compared with its wording, and the differences reported.
+Around each licensing word, across line breaks, runs of words are compared with
+each template's wording. A run that holds enough of it is compressed alone and
+then with the template as a raw zstandard dictionary, which must save bytes. The
+closest template is reported with the differences, and the search goes on after it.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Public license notices by SPDX identifier.
+#: Wordings of public license notices by SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted."],
+    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
+    "MIT": ["Released under the MIT License."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
-CUES = r"(?i)licen[cs]e|redistribution and use|all rights reserved"
+CUES = r"(?i)licen[cs]e|redistribution\W+and\W+use|all\W+rights\W+reserved"
 #: A notice must hold this share of the template's words, in order.
 COVERED = 0.75
+#: Words that tell licenses apart, of which a notice may lack none.
+TELLING = re.compile(r"\d|^(by|nc|sa|nd|mit|apache|gnu|mozilla|attribution)\b")
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
+_CUE = re.compile(CUES)
+
+
+class Notice(NamedTuple):
+    """A license notice in a text, and its differences from the template."""
+
+    start: int
+    notice: str
+    license: str
+    bytes_saved: int
+    covered: float
+    missing: list[str]
+    added: list[str]
+
+
+def _words(text: str) -> tuple[list[str], list[int], list[int], list[int]]:
+    """A text's words in lower case, where they start and stop, and which of them begin a cue."""
+    found = [(m.group().lower(), m.start(), m.end()) for m in _WORD.finditer(text)]
+    words, starts, stops = map(list, zip(*found)) if found else ([], [], [])
+    return words, starts, stops, [bisect_right(starts, m.start()) - 1 for m in _CUE.finditer(text)]
 
 
 @lru_cache(maxsize=1)
-def _compressors() -> dict:
+def _templates() -> list[tuple]:
+    """Each template's license, words, cues and compressor."""
     import zstandard
 
     kind = zstandard.DICT_TYPE_RAWCONTENT
-    made = {k: zstandard.ZstdCompressor(19, dict_data=zstandard.ZstdCompressionDict(t.encode(), dict_type=kind)) for k, t in TEMPLATES.items()}
-    return {None: zstandard.ZstdCompressor(19), **made}
-
-
-@lru_cache(maxsize=50_000)
-def match_notice(line: str) -> tuple[str, int, float, list[str], list[str]] | None:
-    """The template of a line, bytes saved by it, the share of its words found, and words missing and changed."""
-    data, by = line.encode(), _compressors()
-    alone = len(by[None].compress(data))
-    saved = {k: alone - len(by[k].compress(data)) for k in TEMPLATES}
-    words = _WORD.findall(line.lower())
-    for template in sorted(TEMPLATES, key=lambda k: (-saved[k], k)):
-        if saved[template] <= 0:
-            return None
-        wanted = _WORD.findall(TEMPLATES[template].lower())
-        blocks = [b for b in SequenceMatcher(None, wanted, words, autojunk=False).get_matching_blocks() if b.size]
-        found = {i for b in blocks for i in range(b.a, b.a + b.size)}
-        missing = [w for i, w in enumerate(wanted) if i not in found]
-        if len(found) >= COVERED * len(wanted) and not any(re.search(r"\d|^(by|nc|sa|nd|mit|apache|gnu)\b", w) for w in missing):
-            low, high = blocks[0].b, blocks[-1].b + blocks[-1].size
-            inside = {i for b in blocks for i in range(b.b, b.b + b.size)}
-            return template, saved[template], len(found) / len(wanted), missing, [words[i] for i in range(low, high) if i not in inside]
-    return None
+    made = []
+    for license_, wordings in TEMPLATES.items():
+        for wording in wordings:
+            words, _, _, cues = _words(wording)
+            known = zstandard.ZstdCompressionDict(wording.encode(), dict_type=kind)
+            made.append((license_, words, set(words), cues, zstandard.ZstdCompressor(19, dict_data=known)))
+    return made
+
+
+def _aligned(wanted: list[str], words: list[str]) -> tuple[int, int, int, list[str], list[str]] | None:
+    """Where ``words`` hold a template: first and last place, words found, missing and added. None if too few are found."""
+    blocks = [b for b in SequenceMatcher(None, wanted, words, autojunk=False).get_matching_blocks() if b.size]
+    found = {i for b in blocks for i in range(b.a, b.a + b.size)}
+    missing = [w for i, w in enumerate(wanted) if i not in found]
+    if len(found) < COVERED * len(wanted) or any(map(TELLING.search, missing)):
+        return None
+    low, high = blocks[0].b, blocks[-1].b + blocks[-1].size
+    inside = {i for b in blocks for i in range(b.b, b.b + b.size)}
+    return low, high, len(found), missing, [words[i] for i in range(low, high) if i not in inside]
+
+
+def match_notices(text: str) -> list[Notice]:
+    """All license notices of a text in order, none overlapping another."""
+    import zstandard
+
+    alone = zstandard.ZstdCompressor(19)
+    words, starts, stops, cues = _words(text)
+    out, done = [], 0
+    for cue in cues:
+        if cue < done:
+            continue
+        best = None
+        for license_, wanted, distinct, places, known in _templates():
+            slack = 2 + len(wanted) // 4
+            for place in places:
+                first = max(done, cue - place - slack)
+                block = words[first : cue - place + len(wanted) + slack]
+                # each distinct word that the block lacks is at least one word missing
+                if len(distinct.difference(block)) > (1 - COVERED) * len(wanted) or not (found := _aligned(wanted, block)):
+                    continue
+                low, high, n, missing, added = found
+                if not first + low <= cue < first + high:
+                    continue
+                start, stop = starts[first + low], stops[first + high - 1]
+                while stop < len(text) and text[stop] in ".!;)\"'":
+                    stop += 1
+                data = text[start:stop].encode()
+                saved = len(alone.compress(data)) - len(known.compress(data))
+                rank = (n - len(added), saved)
+                if saved > 0 and (best is None or rank > best[0]):
+                    best = rank, first + high, Notice(start, text[start:stop], license_, saved, n / len(wanted), missing, added)
+        if best:
+            done = best[1]
+            out.append(best[2])
+    return out
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cue = re.compile(CUES)
     for batch in batches:
-        rows = []
-        for doc, text in zip(batch.column("id"), batch.column("text").to_pylist()):
-            start = 0
-            for line in text.split("\n"):
-                if cue.search(line) and (found := match_notice(line)):
-                    rows.append((doc.as_py(), start, line, *found))
-                start += len(line) + 1
+        rows = [(doc.as_py(), *n) for doc, text in zip(batch.column("id"), batch.column("text")) for n in match_notices(text.as_py())]
         if rows:
             types = [batch.schema.field("id").type, pa.int64(), pa.string(), pa.string(), pa.int64(), pa.float64(), pa.list_(pa.string()), pa.list_(pa.string())]
-            names = ["id", "start", "notice", "license", "bytes_saved", "covered", "missing", "added"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["id", *Notice._fields])
 
 
 def find_license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every line of ``docs`` that is or holds a known license notice.
+    """Every known license notice in ``docs``, on one line or several.
 
-    Returns the document's id, the line's ``start`` (characters before it), the
-    line as ``notice``, its ``license``, ``bytes_saved``, the share of the
+    Returns the document's id, the notice's ``start`` (characters before it),
+    its text as ``notice``, its ``license``, ``bytes_saved``, the share of the
     wording ``covered``, and the words ``missing`` and ``added``. Null and empty
     texts give no rows; repeated rows give theirs again.
     """

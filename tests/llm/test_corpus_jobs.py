@@ -15,7 +15,7 @@ from epiframe.llm.archive_audit import audit_replica, warc_records
 from epiframe.llm.components import connected_components
 from epiframe.llm.decontamination import find_contained_items
 from epiframe.llm.language_model import score_texts
-from epiframe.llm.licenses import find_license_notices
+from epiframe.llm.licenses import find_license_notices, match_notices
 from epiframe.llm.near_duplicates import near_duplicates
 from epiframe.llm.packing import best_fit, local_search, pack_documents
 from epiframe.llm.sharding import shard_documents
@@ -222,6 +222,13 @@ def test_license_notices_name_license_and_differences(spark):
     assert [(r["doc_id"], r["start"], r["license"], r["missing"]) for r in found] == [(0, 11, "MIT", []), (1, 0, "Apache-2.0", [])]
 
 
+def test_wrapped_and_neighbouring_license_notices_are_all_found():
+    wrapped = "# This work is licensed under the GNU General Public\n# License, version 3.\n"
+    assert [(n.license, n.start) for n in match_notices(wrapped)] == [("GPL-3.0", 2)]
+    dual = "Released under the MIT License. Licensed under the Apache License, Version 2.0. Released under the MIT License."
+    assert [(n.license, n.start) for n in match_notices(dual)] == [("MIT", 0), ("Apache-2.0", 32), ("MIT", 80)]
+
+
 def test_audit_names_exactly_the_damaged_records(spark):
     pages = spark.range(400).select(F.col("id").alias("page_id"), F.lit("http://a").alias("url"), F.repeat(F.lit("x"), (F.col("id") * 7).cast("int")).alias("html"))
     records = warc_records(pages)
