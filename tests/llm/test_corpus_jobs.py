@@ -229,6 +229,20 @@ def test_wrapped_and_neighbouring_license_notices_are_all_found():
     assert [(n.license, n.start) for n in match_notices(dual)] == [("MIT", 0), ("Apache-2.0", 32), ("MIT", 80)]
 
 
+def test_reserved_rights_and_standard_headers_are_notices():
+    texts = {
+        "Copyright 2020 A. Nobody. All rights reserved.": "LicenseRef-All-Rights-Reserved",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files "
+        '(the "Software"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, '
+        "publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software is\nfurnished to do "
+        "so, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all\ncopies or "
+        "substantial portions of the Software.": "MIT",
+        " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as "
+        "published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.": "GPL-3.0",
+    }
+    assert [[n.license for n in match_notices(t)] for t in texts] == [[license_] for license_ in texts.values()]
+
+
 def test_audit_names_exactly_the_damaged_records(spark):
     pages = spark.range(400).select(F.col("id").alias("page_id"), F.lit("http://a").alias("url"), F.repeat(F.lit("x"), (F.col("id") * 7).cast("int")).alias("html"))
     records = warc_records(pages)
