@@ -123,7 +123,6 @@ def test_token_ids_equal_the_tokenizer_library():
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pick = random.Random(5)
     odd = ["".join(pick.choice(["a", "B", " ", "\n", "\x85", "'s", "é", "12", ".", "<|endoftext|>"]) for _ in range(12)) for _ in range(500)]
     encoder = Encoder(read_vocabulary())
