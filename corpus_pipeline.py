@@ -7,6 +7,7 @@ stage's result as Parquet in the session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epiframe.llm.decontamination import find_contained_items
 from epiframe.llm.jobs import read_corpus_table, toxicity_model
@@ -15,6 +16,8 @@ from epiframe.llm.packing import pack_documents
 from epiframe.llm.toxicity import toxicity_score
 from epiframe.sources.scratch import ScratchTables
 
+ROW = "_row_key"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents with a toxicity score under 0.5."""
@@ -22,24 +25,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return docs.where(score("text") < 0.5)
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Store the documents with a unique key for each row, as ids may be missing or repeated."""
+    return ScratchTables(spark, "keyed-documents").save(docs.withColumn(ROW, F.monotonically_increasing_id()), "documents")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group with a similarity of 0.8 or more on runs of five words.
 
-    Of rows that repeat an id one stays; rows without an id all stay.
+    That is the one with the smallest id; one without an id stays only if none in its group has one.
     """
-    groups = near_duplicates(docs, shingle_words=5, percent=80)
-    docs = docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
-    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return docs
-    once = docs.join(repeated, "doc_id", "left_anti")
-    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    docs = with_row_keys(spark, docs)
+    groups = near_duplicates(docs, id_col=ROW, shingle_words=5, percent=80).select(ROW, "component_id")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW))[ROW]
+    kept = groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first.alias(ROW))
+    return docs.join(kept.select(ROW), ROW, "left_semi").drop(ROW)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that hold no benchmark item."""
-    leaks = find_contained_items(docs, read_corpus_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    docs = with_row_keys(spark, docs)
+    leaks = find_contained_items(docs, read_corpus_table(spark, data_dir, "benchmark"), id_col=ROW)
+    return docs.join(leaks.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -251,6 +251,18 @@ def test_audit_names_exactly_the_damaged_records(spark):
     assert audit_replica(records, records).count() == 0
 
 
+def test_pipeline_tells_rows_apart_that_share_or_lack_an_id(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    leak = jobs.read_corpus_table(spark, folder, "benchmark").first()["text"]
+    one, two, three = (" ".join(f"{c}{k}" for k in range(40)) for c in "abc")
+    rows = [(1, one), (2, one), (2, two), (2, three), (None, one), (None, leak), (3, leak), (3, "clean words only")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, folder)
+    assert {tuple(r) for r in kept.collect()} == {(1, one), (2, two), (2, three), (3, leak), (3, "clean words only")}
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, folder)
+    assert sorted(map(str, clean.collect())) == sorted(str(r) for r in docs.collect() if r["text"] != leak)
+
+
 def test_pipeline_keeps_clean_documents_and_drops_copies(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = jobs.read_corpus_table(spark, folder, "documents")
