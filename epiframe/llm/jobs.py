@@ -13,7 +13,7 @@ from epiframe.llm.packing import pack_documents
 from epiframe.llm.sharding import shard_documents, text_order
 from epiframe.llm.similar_vectors import similar_vectors
 from epiframe.llm.toxicity import Model, fit_toxicity, toxicity_score
-from epiframe.llm.url_rules import judge_urls
+from epiframe.llm.url_rules import judge_urls, path_of
 
 SHARDS = 24
 #: Which addresses are allowed or blocked whatever the labels say, by host and path.
@@ -83,10 +83,15 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's address is allowed or blocked. Labels of low quality or toxicity count as bad."""
+    """Whether each page's address is allowed or blocked. Labels of low quality or toxicity count as bad.
+
+    A page shows the document whose id ends its path, as in ``/en/12.html``, and has that document's label.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
     labels = read_corpus_table(spark, data_dir, "labels")
-    bad = labels.select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    return judge_urls(read_corpus_table(spark, data_dir, "pages"), bad, URL_RULES)
+    shown = pages.select("page_id", F.regexp_extract(path_of("url"), r"/([0-9]+)(\.html)?/?$", 1).try_cast("long").alias("doc_id"))
+    bad = shown.join(labels, "doc_id").select("page_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    return judge_urls(pages, bad, URL_RULES)
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -215,6 +215,15 @@ def test_stated_url_rules_come_first(spark):
     assert rules == ["example.com/en/", "www.example.com/en/", "com/", "net/es/", None, None, None, None]
 
 
+def test_pages_are_judged_by_the_documents_they_show(spark, tmp_path):
+    hosts = [(k, f"https://{'pills' if k % 4 == 0 else 'news'}.org/en/{5_000 + k}{'.html' if k % 3 else '/?a=1'}") for k in range(200)]
+    spark.createDataFrame(hosts, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    labels = [(5_000 + k, int(k % 4 > 0), 0) for k in range(160)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = jobs.page_verdicts(spark, str(tmp_path)).collect()
+    assert {(r["host"], r["verdict"]) for r in found} == {("pills.org", "block"), ("news.org", "allow")}
+
+
 def test_license_notices_name_license_and_differences(spark):
     lines = ["Some prose\nReleased under the MIT License.\nmore", "Licensed under the Apache License, Version 2.0.", "a license to kill", None, ""]
     found = find_license_notices(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
