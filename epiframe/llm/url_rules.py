@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 #: A combination must occur in this share of the labelled pages, and in so many of them.
 MIN_SUPPORT, MIN_PAGES = 0.002, 20
 MIN_CONFIDENCE = 0.8
-MOST_TOKENS = 3
 #: No address token holds a space.
 BAD = "bad label"
 
@@ -51,7 +50,7 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
     baskets = labelled.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items")).where("size(items) > 0")
     support = min(1.0, max(MIN_SUPPORT, MIN_PAGES / max(baskets.count(), 1)))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=MIN_CONFIDENCE).fit(baskets)
-    rules = model.associationRules.where(F.array_contains("consequent", BAD) & (F.size("antecedent") <= MOST_TOKENS))
+    rules = model.associationRules.where(F.array_contains("consequent", BAD))
     rules = rules.select(F.array_sort("antecedent").alias("tokens"), "confidence")
     single = model.freqItemsets.where("size(items) = 1").select(F.col("items")[0].alias("token"), "freq")
     each = rules.select("tokens", "confidence", F.explode("tokens").alias("token"))

@@ -224,6 +224,14 @@ def test_pages_are_judged_by_the_documents_they_show(spark, tmp_path):
     assert {(r["host"], r["verdict"]) for r in found} == {("pills.org", "block"), ("news.org", "allow")}
 
 
+def test_four_tokens_that_only_together_are_bad_block(spark):
+    paths = ["a.b/c/d", "a.b/c", "a.b/d", "a/c/d", "b/c/d"]
+    pages = [(k, f"http://{paths[k % 5]}/{k}") for k in range(200)]
+    labels = spark.createDataFrame([(k, k % 5 == 0) for k in range(150)], "page_id long, bad boolean")
+    found = judge_urls(spark.createDataFrame(pages, "page_id long, url string"), labels, {}).collect()
+    assert all(r["verdict"] == ("allow" if r["page_id"] % 5 else "block") for r in found)
+
+
 def test_license_notices_name_license_and_differences(spark):
     lines = ["Some prose\nReleased under the MIT License.\nmore", "Licensed under the Apache License, Version 2.0.", "a license to kill", None, ""]
     found = find_license_notices(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
