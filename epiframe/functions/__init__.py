@@ -5,6 +5,7 @@ from epiframe.functions.counts import (
     count_sql,
     is_whole_count,
     to_count,
+    to_exact_count,
     to_measure,
 )
 from epiframe.functions.rates import pct, per_million
@@ -14,6 +15,7 @@ __all__ = [
     "count_sql",
     "is_whole_count",
     "to_count",
+    "to_exact_count",
     "to_measure",
     "pct",
     "per_million",

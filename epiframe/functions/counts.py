@@ -21,6 +21,9 @@ WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 # The same with an optional fraction and exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# Sign, whole digits, fraction and exponent of a decimal number.
+DECIMAL_PATTERN = r"^([+-]?)([0-9]+)(?:[.]([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
+
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -64,6 +67,31 @@ def to_count(c: Column | str, *, strict: bool = True) -> Column:
     )
 
 
+def to_exact_count(c: Column | str) -> Column:
+    """Read decimal text whose value is a whole number as ``bigint``; NULL where it is not.
+
+    '12.0' is 12 and '3e4' is 30000; '12.7', '1,204' and 'NaN' are NULL, as is a
+    value beyond 64 bits. Empty text is 0. The digits are shifted as text, so no
+    value passes through ``double`` and none is rounded.
+    """
+    t = F.trim(_as_col(c))
+
+    def part(group: int) -> Column:
+        return F.regexp_extract(t, DECIMAL_PATTERN, group)
+
+    digits = F.ltrim(F.concat(part(2), part(3)), F.lit("0"))
+    significant = F.rtrim(digits, F.lit("0"))
+    exponent = F.when(part(4) == "", F.lit(0)).otherwise(part(4).try_cast("int")).cast("bigint")
+    zeros = exponent - F.length(part(3)) + F.length(digits) - F.length(significant)
+    shifted = F.concat(part(1), significant, F.repeat(F.lit("0"), F.least(zeros, F.lit(20)).cast("int")))
+    return (
+        F.when(t == "", F.lit(0).cast("bigint"))
+        .when(~t.rlike(DECIMAL_PATTERN), F.lit(None))
+        .when(digits == "", F.lit(0))
+        .when(zeros >= 0, shifted.try_cast("bigint"))
+    )
+
+
 def to_measure(c: Column | str) -> Column:
     """Read number text as ``double``, fractions included; blank text is 0, NULL stays NULL.
 

@@ -9,7 +9,7 @@ calendar, and per-group selections use partial aggregation.
 from epiframe.operators.filters import aggregate_rows, country_rows, location_rows, national_rows
 from epiframe.operators.joins import join_null_safe, join_on_location_date
 from epiframe.operators.running import running_total
-from epiframe.operators.selection import latest_per_group, top_k_per_group, top_row
+from epiframe.operators.selection import latest_per_group, number_rows, top_k_per_group, top_row
 
 __all__ = [
     "aggregate_rows",
@@ -20,6 +20,7 @@ __all__ = [
     "join_on_location_date",
     "running_total",
     "latest_per_group",
+    "number_rows",
     "top_k_per_group",
     "top_row",
 ]

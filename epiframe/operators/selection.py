@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiframe.sources.catalog import ensure_checkpoint_dir
+
 
 def latest_per_group(
     df: DataFrame,
@@ -57,3 +59,23 @@ def top_k_per_group(
     w = Window.partitionBy(*group).orderBy(*order)
     ranked = df.withColumn(rank_name, F.row_number().over(w))
     return ranked.filter(F.col(rank_name) <= F.lit(k))
+
+
+def number_rows(ordered: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a sorted DataFrame 1, 2, 3, ... in their order.
+
+    The sorted rows are checkpointed with their place within their partition,
+    and each partition's numbers begin after the rows of those before it. No
+    task sees more than its partition, unlike a window over all rows.
+    """
+    ensure_checkpoint_dir(ordered.sparkSession)
+    placed = ordered.withColumn("__place", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("__place", 33)
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(part.alias("__part")).count().select(
+        "__part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__offset")
+    )
+    within = F.col("__place").bitwiseAND((1 << 33) - 1)
+    return placed.withColumn("__part", part).join(offsets, "__part").select(
+        *ordered.columns, (F.col("__offset") + within + 1).alias(name)
+    )

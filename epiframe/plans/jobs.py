@@ -13,7 +13,20 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiframe.plans import analyses, forecast, publish, quality, series, totals, transmission, updates, waves
+from epiframe.plans import (
+    analyses,
+    country_panel,
+    forecast,
+    patterns,
+    publish,
+    quality,
+    revisions,
+    series,
+    totals,
+    transmission,
+    updates,
+    waves,
+)
 from epiframe.plans.batch import run_batch
 from epiframe.sources import (
     CASE_DEATHS,
@@ -82,24 +95,27 @@ def vaccination_snapshot(spark: SparkSession, data_dir: PanelSource, name: str =
     )
 
 
-def region_death_view(
-    spark: SparkSession,
-    data_dir: PanelSource,
-    name: str = publish.DEFAULT_VIEW,
-    world: str = analyses.DEFAULT_WORLD,
-) -> DataFrame:
-    """Name the case files as a catalog table (no copy) and publish the view over it.
+def case_table_name(spark: SparkSession, data_dir: PanelSource) -> str:
+    """Catalog name of the case table; a folder's files are named as a table, without a copy.
 
     Each folder's files get a table of their own, so views over other folders stay as they are.
     """
     if not isinstance(data_dir, str):
-        return publish.region_death_view(spark, data_dir[CASE_DEATHS], name, world)
+        return data_dir[CASE_DEATHS]
     path = table_path(data_dir, CASE_DEATHS)
     table = f"{CASE_DEATHS_TABLE}_{zlib.crc32(qualified_path(spark, path).encode()):08x}"
-    base = register_files(spark, table, path, CASE_DEATHS)
-    return publish.region_death_view(spark, base, name, world)
+    return register_files(spark, table, path, CASE_DEATHS)
 
 
+def region_death_view(
+    spark: SparkSession,
+    data_dir: PanelSource,
+    name: str = publish.DEFAULT_VIEW,
+    world: str = analyses.DEFAULT_WORLD,
+) -> DataFrame:
+    """Publish the view over the case table, so that each read sees its current rows."""
+    return publish.region_death_view(spark, case_table_name(spark, data_dir), name, world)
+
 
 # Reports over one or both tables -------------------------------------------------
 
@@ -216,6 +232,30 @@ def daily_fatality_percentiles(spark: SparkSession, data_dir: PanelSource) -> Da
     return quality.daily_fatality_percentiles(read_case_deaths(spark, data_dir))
 
 
+def first_vs_final_monthly_cases(spark: SparkSession, data_dir: PanelSource, grace: int = 7) -> DataFrame:
+    return revisions.first_vs_final_monthly_cases(
+        read_case_deaths(spark, data_dir), read_case_death_updates(spark, data_dir), grace
+    )
+
+
+def vaccination_doses_per_population_by_continent(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
+    return country_panel.vaccination_doses_per_population_by_continent(
+        read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir)
+    )
+
+
+def delay_adjusted_fatality(spark: SparkSession, data_dir: PanelSource, longest_delay: int = 42) -> DataFrame:
+    return patterns.delay_adjusted_fatality(read_case_deaths(spark, data_dir), longest_delay)
+
+
+def vaccination_fatality_correlation(spark: SparkSession, data_dir: PanelSource) -> DataFrame:
+    return patterns.vaccination_fatality_correlation(read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir))
+
+
+def epidemic_pattern_clusters(spark: SparkSession, data_dir: PanelSource, k: int = 5) -> DataFrame:
+    return patterns.epidemic_pattern_clusters(spark, read_case_deaths(spark, data_dir), k)
+
+
 # Jobs that write ------------------------------------------------------------------
 
 
@@ -245,6 +285,37 @@ def apply_case_death_updates(spark: SparkSession, data_dir: PanelSource, table:
     return write_table(updates.apply_updates(read_case_deaths(spark, data_dir), delivered), table)
 
 
+def repair_quarantined_updates(spark: SparkSession, data_dir: PanelSource, table: str = "case_death_updates_repaired") -> DataFrame:
+    """Write all deliveries, readable death counts repaired, as ``table``, and report each quarantined count.
+
+    To merge the repaired updates, name ``table`` as the updates of
+    ``apply_case_death_updates``. What is still unreadable is written to the
+    table's quarantine and never applied.
+    """
+    delivered = read_case_death_updates(spark, data_dir)
+    repaired = write_table(updates.with_repaired_counts(delivered), table)
+    write_table(quality.quarantine_bad_updates(repaired), f"{table}_quarantine")
+    return updates.repaired_counts(delivered)
+
+
+def correction_impact_report(spark: SparkSession, data_dir: PanelSource, table: str = "case_deaths_corrected") -> DataFrame:
+    """Merge the corrections into ``table`` and compare the death rankings of the case table and ``table``.
+
+    Both rankings read catalog tables by name. After later merges into
+    ``table``, ``revisions.correction_impact_report`` compares the two again.
+    """
+    before = case_table_name(spark, data_dir)
+    if before == table:
+        raise ValueError(f"{table} holds the original rows; name another table for the corrected ones")
+    apply_case_death_updates(spark, data_dir, table)
+    return revisions.correction_impact_report(spark, before, table)
+
+
+def clean_country_panel(spark: SparkSession, data_dir: PanelSource, table: str = "country_panel") -> DataFrame:
+    """Write one row per country and day from both tables as table ``table``, replacing an earlier one."""
+    return write_table(country_panel.clean_country_panel(read_case_deaths(spark, data_dir), read_vaccinations(spark, data_dir)), table)
+
+
 def load_case_deaths(spark: SparkSession, data_dir: str, table: str = "case_deaths_loaded") -> DataFrame:
     return load_table(spark, data_dir, CASE_DEATHS, table)
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiframe.functions import is_whole_count, to_exact_count
 from epiframe.operators import join_null_safe
 from epiframe.plans.quality import update_problem
 from epiframe.sources.schemas import CASE_DEATHS_SCHEMA
@@ -32,6 +33,37 @@ def good_updates(updates: DataFrame) -> DataFrame:
     return updates.filter(update_problem(updates).isNull())
 
 
+def repaired_counts(updates: DataFrame) -> DataFrame:
+    """Updates quarantined for their death counts, with the counts that are still readable as numbers.
+
+    ``repaired`` tells whether neither count is unreadable; only then can the update be merged.
+    """
+    bad = updates.filter(update_problem(updates).isin("bad_total_deaths", "bad_new_deaths"))
+    counts = bad.select(
+        "update_id", "total_deaths", "new_deaths", *[to_exact_count(c).alias(f"__{c}") for c in ("total_deaths", "new_deaths")]
+    )
+    unreadable = [F.col(c).isNotNull() & F.col(f"__{c}").isNull() for c in ("total_deaths", "new_deaths")]
+    return counts.select(
+        "update_id",
+        F.col("__total_deaths").alias("total_deaths"),
+        F.col("__new_deaths").alias("new_deaths"),
+        (~(unreadable[0] | unreadable[1])).alias("repaired"),
+    )
+
+
+def with_repaired_counts(updates: DataFrame) -> DataFrame:
+    """All deliveries, with the readable counts of repairable updates rewritten as whole-number text.
+
+    The merge accepts the result as it is. It has to see repaired and good
+    updates together, as the newest delivery of a key wins among both. Updates
+    that stay unreadable keep their text and so stay in quarantine.
+    """
+    counts = {c: F.col(c).isNull() | to_exact_count(c).isNotNull() for c in ("total_deaths", "new_deaths")}
+    mend = ~(is_whole_count("total_deaths") & is_whole_count("new_deaths")) & counts["total_deaths"] & counts["new_deaths"]
+    mend = F.coalesce(mend, F.lit(False))
+    return updates.withColumns({c: F.when(mend, to_exact_count(c).cast("string")).otherwise(F.col(c)) for c in counts})
+
+
 def winning_updates(updates: DataFrame, keep_update_id: bool = False) -> DataFrame:
     """One row per key among good updates: the newest delivery, as a case row.
 

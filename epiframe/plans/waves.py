@@ -3,7 +3,7 @@
 Waves: the 7-day centred mean of daily new cases is computed per series and
 day; a day is a trough when it is the lowest value within ``trough_radius``
 days on both sides, and each stretch of troughs starts one new wave, unless
-the series ends there.
+the series ends there. A series' waves are numbered from 1 in order of their first day.
 
 Fit: within a wave, ``log(1 + mean cases)`` is fitted by least squares with a
 quadratic in the day number, i.e. a Gaussian-shaped rise and fall. The fit
@@ -67,6 +67,8 @@ def epidemic_wave_fit(deaths: DataFrame, trough_radius: int = TROUGH_RADIUS, min
         F.max(F.struct(F.col("mean"), (-F.unix_date("date")).alias("d"))).alias("__peak"),
         F.sum("cases").alias("wave_cases"),
     )
+    in_series = Window.partitionBy(*SERIES).orderBy("start_date")
+    sums = sums.withColumn("wave", F.row_number().over(in_series))
     c = {k: F.col(k) for k in ["n", "st", "st2", "st3", "st4", "sy", "sty", "st2y"]}
     m = [[c["n"], c["st"], c["st2"]], [c["st"], c["st2"], c["st3"]], [c["st2"], c["st3"], c["st4"]]]
     v = [c["sy"], c["sty"], c["st2y"]]

@@ -17,6 +17,7 @@ from epiframe.streaming.jobs import (
     latest_world_fatality,
     read_cumulative_vaccinations,
     read_stream,
+    read_updated_case_deaths,
 )
 
 __all__ = [
@@ -29,4 +30,5 @@ __all__ = [
     "latest_world_fatality",
     "read_cumulative_vaccinations",
     "read_stream",
+    "read_updated_case_deaths",
 ]

@@ -12,24 +12,25 @@ Design:
   failure writes the same rows again.
 * Running vaccination totals store each micro-batch's rows and day sums under
   folders named by its batch id, which a replay rewrites, and renew only the
-  totals per location and day. The merge of updates rewrites only the buckets
-  that the batch touched.
+  totals per location and day. The merge of updates writes new versions of only
+  the months that the batch touched, and turns to them at its end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from epiframe.functions import pct, to_count, to_measure
-from epiframe.operators import country_rows, join_null_safe, location_rows
+from epiframe.operators import country_rows, join_null_safe, latest_per_group, location_rows
 from epiframe.operators.running import daily_running_sum
 from epiframe.plans.analyses import DEFAULT_WORLD, vaccination_pairs
 from epiframe.plans.quality import update_problem
 from epiframe.plans.updates import KEY, winning_updates
-from epiframe.sources.catalog import ensure_checkpoint_dir, path_exists
 from epiframe.sources.schemas import CASE_DEATHS_SCHEMA, SCHEMAS
+from epiframe.sources.versions import VersionedParts
 
 
 def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -185,11 +186,6 @@ def read_cumulative_vaccinations(spark: SparkSession, result_path: str) -> DataF
     )
 
 
-def _bucket(buckets: int) -> Column:
-    """A row's bucket by series and month, so that one large location spreads over many."""
-    return F.pmod(F.xxhash64("location", "subregion", F.trunc("date", "month")), F.lit(buckets)).cast("int")
-
-
 def case_death_updates(
     stream: DataFrame,
     deaths: DataFrame,
@@ -197,33 +193,28 @@ def case_death_updates(
     quarantine_path: str,
     checkpoint: str,
     once: bool = True,
-    buckets: int = 16,
+    buckets: int = 4,
 ) -> StreamingQuery:
     """Merge arriving updates into the case table, newest delivery per key winning.
 
-    The result folder holds the case rows split into ``buckets`` by series and month,
-    with the ``update_id`` of applied updates (NULL for original rows). Each
-    batch: bad rows go to ``quarantine_path/batch_id=<id>``; for the buckets
-    the good rows touch, the stored rows are read, the batch's winners are
-    compared with earlier winners of the same key (newest ``loaded_at``,
-    then ``update_id``, wins, whatever the arrival order), and only those
-    buckets are rewritten. Replaying a batch gives the same buckets.
+    The case rows are stored in parts by month and, within a month, in
+    ``buckets`` by series, with the ``update_id`` of applied updates (NULL for
+    original rows). Each batch: bad rows go to ``quarantine_path/batch_id=<id>``;
+    for the parts that the good rows touch, the batch's winners are compared
+    with earlier winners of the same key (newest ``loaded_at``, then
+    ``update_id``, wins, whatever the arrival order), and a new version of
+    those parts is written beside the old one. A stop at any moment therefore
+    loses nothing, and a batch run again gives the same parts.
+    ``read_updated_case_deaths`` reads the result.
     """
     spark = stream.sparkSession
-    ensure_checkpoint_dir(spark)
-    names = [f.name for f in CASE_DEATHS_SCHEMA.fields]
-
-    def initial() -> None:
-        if path_exists(spark, f"{result_path}/_SUCCESS"):
-            return
-        if path_exists(spark, f"{checkpoint}/commits"):
-            raise RuntimeError(f"{result_path} is incomplete although updates were merged into it; restore it first")
-        (
-            deaths.select(*names, F.lit(None).cast("bigint").alias("update_id"), _bucket(buckets).alias("bucket"))
-            .write.mode("overwrite")
-            .partitionBy("bucket")
-            .parquet(result_path)
-        )
+    names = CASE_DEATHS_SCHEMA.names
+    stored = _updated_parts(spark, result_path)
+    month = F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("undated"))
+    bucket = F.pmod(F.xxhash64("location", "subregion"), F.lit(buckets)).cast("int")
+
+    def in_parts(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"month": month, "bucket": bucket})
 
     def process(batch: DataFrame, batch_id: int) -> None:
         problem = update_problem(batch)
@@ -231,27 +222,26 @@ def case_death_updates(
             f"{quarantine_path}/batch_id={batch_id}"
         )
         winners = winning_updates(batch, keep_update_id=True)
-        touched = [r[0] for r in winners.select(_bucket(buckets)).distinct().collect()]
-        if not touched:
-            return
-        current = spark.read.parquet(result_path).filter(F.col("bucket").isin(touched)).drop("bucket")
-        candidates = current.filter(F.col("update_id").isNotNull()).unionByName(winners)
-        newest = candidates.groupBy(*KEY).agg(
-            F.max(F.struct("loaded_at", "update_id", *[F.col(c).alias(f"__{c}") for c in names if c not in KEY])).alias("w")
-        ).select(*KEY, *[F.col(f"w.__{c}").alias(c) for c in names if c not in KEY and c != "loaded_at"],
-                 F.col("w.loaded_at").alias("loaded_at"), F.col("w.update_id").alias("update_id"))
+        current = stored.read(batch_id, in_parts(winners).select("month", "bucket").distinct())
+        candidates = current.filter(F.col("update_id").isNotNull()).select(*names, "update_id").unionByName(winners)
+        carried = [c for c in [*names, "update_id"] if c not in KEY]
+        newest = latest_per_group(candidates, KEY, [F.col("loaded_at"), F.col("update_id")], carried)
         originals = current.filter(F.col("update_id").isNull())
         kept = join_null_safe(originals, newest.select(*KEY), KEY, how="left_anti")
-        merged = kept.select(*names, "update_id").unionByName(newest.select(*names, "update_id"))
-        frozen = merged.withColumn("bucket", _bucket(buckets)).checkpoint(eager=True)
-        (
-            frozen.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(result_path)
-        )
+        stored.replace(in_parts(kept.select(*names, "update_id").unionByName(newest.select(*names, "update_id"))), batch_id)
 
-    initial()
+    if not stored.exists():
+        stored.replace(in_parts(deaths.select(*names, F.lit(None).cast("bigint").alias("update_id"))))
     query = _start(stream.writeStream.foreachBatch(process), checkpoint, once, "case_death_updates")
     _run(query, once)
     return query
+
+
+def _updated_parts(spark: SparkSession, path: str) -> VersionedParts:
+    schema = StructType([*CASE_DEATHS_SCHEMA]).add("update_id", "long").add("month", "string").add("bucket", "integer")
+    return VersionedParts(spark, path, schema, ["month", "bucket"])
+
+
+def read_updated_case_deaths(spark: SparkSession, result_path: str) -> DataFrame:
+    """The case table as the last finished batch of ``case_death_updates`` left it."""
+    return _updated_parts(spark, result_path).read().select(*CASE_DEATHS_SCHEMA.names)

@@ -1,12 +1,18 @@
 """Streaming jobs: results after all input equal the batch jobs, across a stop and restart."""
 
+import datetime as dt
+import glob
+import os
+import tempfile
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from epiframe import streaming
 from epiframe.plans import analyses, updates
-from epiframe.sources import read_case_death_updates, read_case_deaths, read_table, read_vaccinations
+from epiframe.sources import CASE_DEATH_UPDATES_SCHEMA, read_case_death_updates, read_case_deaths, read_table, read_vaccinations
+from fixture import deaths_df
 
 
 def _split(spark, folder, table, target, parts=4):
@@ -70,7 +76,7 @@ def test_update_merge_survives_restart(spark, scratch, folder):
     deaths = read_case_deaths(spark, folder)
     base = _run_twice(spark, scratch, folder, "case_death_updates", "upd",
                       lambda s, b: streaming.case_death_updates(s, deaths, f"{b}/result", f"{b}/quarantine", f"{b}/ckpt"))
-    got = spark.read.parquet(f"{base}/result").drop("bucket", "update_id")
+    got = streaming.read_updated_case_deaths(spark, f"{base}/result")
     want = updates.apply_updates(deaths, read_case_death_updates(spark, folder))
     assert _rows(got.select(*want.columns)) == _rows(want)
 
@@ -89,3 +95,36 @@ def test_arrival_monitor_survives_restart(spark, scratch, folder):
         F.count("*").alias("rows"), F.count_if(F.datediff(F.to_date("loaded_at"), "date") > 7).alias("late_rows"), F.count_distinct("location").alias("locations")
     )
     assert _rows(spark.read.parquet(f"{base}/result").select(*want.columns)) == _rows(want)
+
+
+def _update_rows(spark, *rows):
+    """Made-up corrections: (update_id, date, deaths), each newer than the one before."""
+    full = [(i, 1, dt.datetime(2021, 6, 1, i), "XX", "North", "Alpha", None, day, 1.0, 1.0, 1.0, deaths, "0") for i, day, deaths in rows]
+    return spark.createDataFrame(full, CASE_DEATH_UPDATES_SCHEMA)
+
+
+def test_update_merge_touches_one_month_and_survives_a_half_written_change(spark):
+    base = tempfile.mkdtemp(prefix="epiframe-merge-")
+    days = [dt.date(2021, 1, 5), dt.date(2021, 2, 5)]
+    deaths = deaths_df(spark, [("North", "Alpha", d, 1.0, 1.0, 1.0, "1", "0") for d in days])
+
+    def run():
+        stream = streaming.read_stream(spark, f"{base}/src/part=*", "case_death_updates", max_files_per_trigger=1)
+        streaming.case_death_updates(stream, deaths, f"{base}/result", f"{base}/bad", f"{base}/checkpoint")
+        return {(r.date, r.total_deaths) for r in streaming.read_updated_case_deaths(spark, f"{base}/result").collect()}
+
+    def january():
+        return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{base}/result/rows/*/month=2021-01/*/*")}
+
+    _update_rows(spark, (1, days[1], "7")).coalesce(1).write.parquet(f"{base}/src/part=1")
+    assert run() == {(days[0], "1"), (days[1], "7")}
+    before = january()
+    assert len([f for f in before if f.endswith(".parquet")]) == 1
+
+    # A change that stopped after writing some of its rows: its list of versions is missing.
+    half = f"{base}/result/rows/version=1/month=2021-02/bucket=0"
+    deaths.withColumn("update_id", F.lit(99).cast("bigint")).write.parquet(half)
+    assert {(r.date, r.total_deaths) for r in streaming.read_updated_case_deaths(spark, f"{base}/result").collect()} == {(days[0], "1"), (days[1], "7")}
+    _update_rows(spark, (2, days[1], "8")).coalesce(1).write.parquet(f"{base}/src/part=2")
+    assert run() == {(days[0], "1"), (days[1], "8")}
+    assert january() == before

@@ -18,3 +18,17 @@ def test_single_gaussian_wave_recovers_its_peak(spark):
     assert w.peak_date == start + dt.timedelta(days=40)
     assert abs((w.fitted_peak_date - start).days - 40) <= 1
     assert w.curvature < 0 and w.fitted_peak_cases > 0
+
+
+def test_waves_are_numbered_from_one(spark):
+    # Made-up series: one begins at a peak, one at a trough; both have two waves.
+    start, rows = dt.date(2021, 3, 1), []
+    for name, shift in (("Peak", 0.0), ("Trough", math.pi)):
+        for t in range(120):
+            rows.append(("N", name, start + dt.timedelta(days=t), 1.0, None, 500 + 400 * math.cos(t / 60 * 2 * math.pi + shift), "0", "0"))
+    numbers = {}
+    for r in epidemic_wave_fit(deaths_df(spark, rows)).collect():
+        numbers.setdefault(r.location, []).append(r.wave)
+    assert set(numbers) == {"Peak", "Trough"}
+    for found in numbers.values():
+        assert sorted(found) == list(range(1, len(found) + 1)) and len(found) >= 2
