@@ -10,6 +10,7 @@ from epiframe.llm.language_model import score_texts
 from epiframe.llm.licenses import find_license_notices
 from epiframe.llm.near_duplicates import near_duplicates
 from epiframe.llm.packing import pack_documents
+from epiframe.llm.repeated_passages import remove_repeated_passages
 from epiframe.llm.sharding import shard_documents, text_order
 from epiframe.llm.similar_vectors import similar_vectors
 from epiframe.llm.toxicity import Model, fit_toxicity, toxicity_score
@@ -104,3 +105,9 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold("doc_id", 10) == 0
     scored = score_texts(read_corpus_table(spark, data_dir, "documents"), ~held_out, context=F.col("lang"))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size, and what is left of it without passages of 50 words that an earlier document holds."""
+    kept = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), size=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))

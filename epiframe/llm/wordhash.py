@@ -29,12 +29,13 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def _byte_codes() -> np.ndarray:
     codes = mix(np.arange(256, dtype=np.uint64))
-    codes[65:91] = codes[97:123]
     codes[_SPACE] = 0
     return codes
 
 
-_CODES = _byte_codes()
+_CASED = _byte_codes()
+_CODES = _CASED.copy()
+_CODES[65:91] = _CODES[97:123]
 _BASE = 0x9E3779B97F4A7C15
 _POSITIONS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
@@ -78,8 +79,9 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and each row's offsets in them."""
+def hash_words(data: np.ndarray, offsets: np.ndarray, cased: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and each row's offsets in them. With ``cased``, ``A-Z`` differ from ``a-z``."""
+    codes = _CASED if cased else _CODES
     starts = word_starts(data, offsets)
     rows = np.searchsorted(starts, offsets)
     out = np.empty(len(starts), np.uint64)
@@ -91,12 +93,23 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
         low, high = starts[k], starts[stop] if stop < len(starts) else len(data)
         up, down = _powers_to(high - low)
         at = starts[k:stop] - low
-        sums = np.add.reduceat(_CODES[data[low:high]] * up[: high - low], at)
+        sums = np.add.reduceat(codes[data[low:high]] * up[: high - low], at)
         out[k:stop] = mix(sums * down[at])
         k = stop
     return out, rows
 
 
+class RunHashes:
+    """Hashes of runs of neighbouring words, of any length, from one pass over the words' hashes."""
+
+    def __init__(self, words: np.ndarray):
+        up, self._down = _powers_to(len(words) + 1)
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[: len(words)], dtype=np.uint64)])
+
+    def __call__(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return mix((self._sums[stops] - self._sums[starts]) * self._down[starts] + (stops - starts).astype(np.uint64))
+
+
 def shingles(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each row's runs of ``size`` words, and each row's offsets in them.
 
