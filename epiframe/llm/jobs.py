@@ -13,6 +13,7 @@ from epiframe.llm.packing import pack_documents
 from epiframe.llm.repeated_passages import remove_repeated_passages
 from epiframe.llm.sharding import shard_documents, text_order
 from epiframe.llm.similar_vectors import similar_vectors
+from epiframe.llm.text_search import search_documents
 from epiframe.llm.toxicity import Model, fit_toxicity, toxicity_score
 from epiframe.llm.url_rules import judge_urls, path_of
 
@@ -111,3 +112,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size, and what is left of it without passages of 50 words that an earlier document holds."""
     kept = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), size=50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "benchmark"), k=10)

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.llm.wordhash import RunHashes, hash_words, utf8_bytes
+from epiframe.llm.wordhash import CASED_WORDS, RunHashes, hash_words, utf8_bytes
 from epiframe.sources.scratch import ScratchTables
 
 BATCH_ROWS = 500
@@ -64,7 +64,7 @@ def _stretches(size: int):
         for batch in batches:
             for low in range(0, len(batch), BATCH_ROWS):
                 part = batch.slice(low, BATCH_ROWS)
-                words, rows = hash_words(*utf8_bytes(part.column("text")), cased=True)
+                words, rows = hash_words(*utf8_bytes(part.column("text")), CASED_WORDS)
                 row, cell, content, start, n = window_stretches(words, rows, size)
                 row = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
@@ -83,7 +83,7 @@ def _windows(size: int):
         for batch in batches:
             for low in range(0, len(batch), BATCH_ROWS):
                 part = batch.slice(low, BATCH_ROWS)
-                words, rows = hash_words(*utf8_bytes(part.column("text")), cased=True)
+                words, rows = hash_words(*utf8_bytes(part.column("text")), CASED_WORDS)
                 stretches = part.column("open")
                 row = np.repeat(np.arange(len(part)), stretches.value_lengths().to_numpy())
                 first, n = (stretches.flatten().field(c).to_numpy().astype(np.int64) for c in ("start", "n"))

@@ -15,10 +15,6 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-
-
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over all bits (splitmix64)."""
     h = h + np.uint64(0x9E3779B97F4A7C15)
@@ -27,15 +23,19 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _byte_codes() -> np.ndarray:
+def _byte_codes(gaps: list[int], cased: bool) -> np.ndarray:
+    """A code for each byte: 0 for those between words."""
     codes = mix(np.arange(256, dtype=np.uint64))
-    codes[_SPACE] = 0
+    if not cased:
+        codes[65:91] = codes[97:123]
+    codes[gaps] = 0
     return codes
 
 
-_CASED = _byte_codes()
-_CODES = _CASED.copy()
-_CODES[65:91] = _CODES[97:123]
+_SPACES = [9, 10, 11, 12, 13, 32]
+#: Words between spaces, with ``A-Z`` like ``a-z`` or apart from them, and terms of letters, digits and non-ASCII characters.
+WORDS, CASED_WORDS = _byte_codes(_SPACES, cased=False), _byte_codes(_SPACES, cased=True)
+TERMS = _byte_codes([b for b in range(128) if not chr(b).isalnum()], cased=False)
 _BASE = 0x9E3779B97F4A7C15
 _POSITIONS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
@@ -67,11 +67,11 @@ def utf8_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data, dtype=np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def word_starts(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = WORDS) -> np.ndarray:
     """Where each word begins; a row's first byte never continues the row before."""
     if not len(data):
         return np.zeros(0, np.int64)
-    word = ~_SPACE[data]
+    word = (codes != 0)[data]
     starts = word.copy()
     starts[1:] &= ~word[:-1]
     firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -79,10 +79,9 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, cased: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and each row's offsets in them. With ``cased``, ``A-Z`` differ from ``a-z``."""
-    codes = _CASED if cased else _CODES
-    starts = word_starts(data, offsets)
+def hash_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and each row's offsets in them; ``codes`` tells what a word is."""
+    starts = word_starts(data, offsets, codes)
     rows = np.searchsorted(starts, offsets)
     out = np.empty(len(starts), np.uint64)
     k = 0
