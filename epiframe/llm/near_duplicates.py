@@ -19,12 +19,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.llm.components import connected_components
@@ -37,11 +38,12 @@ BAND_REGISTERS = 4
 EMPTY = np.uint16(0xFFFF)
 #: Registers that may fall short of the threshold by so many standard errors still go to the exact check.
 SCREEN_ERRORS = 6.0
-#: Shingles are ordered by how often their leading bits occur: a table of fixed size, whatever the corpus.
-COUNT_BITS = 18
-#: A set's bit map has one bit for each value of its shingles modulo the map's size.
-MAP_WORDS = 16
+#: A set's bit map has one bit for each value of its shingles modulo the map's size. It tells small sets apart.
+MAP_WORDS = 4
 MAP = [f"m{k}" for k in range(MAP_WORDS)]
+#: The lowest four bits of each register, which tell sets of any size apart.
+SIGNATURE_BITS = 4
+SIGNATURE = [f"s{k}" for k in range(REGISTERS * SIGNATURE_BITS // 64)]
 
 
 def registers_of(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -154,43 +156,19 @@ def _sets(shingle_words: int):
     return run
 
 
-def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << COUNT_BITS, np.int64)
-    for batch in batches:
-        counts += np.bincount(_slots(batch.column("shingles").flatten().to_numpy()), minlength=len(counts))
-    slots = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
-
-
-def _slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles.view(np.uint64) >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
-
-
-def _rarest(counts, percent: int):
-    """The shingles of each set of which a similar enough set must have one: those left without ``percent`` of it, and one more."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for shingles in batch.column("shingles"):
-                values = shingles.values.to_numpy()
-                n = len(values) - -(-len(values) * percent // 100) + 1
-                found.append(values[np.lexsort((values, counts.value[_slots(values)]))[:n]])
-            if found:
-                row = np.repeat(np.arange(len(found)), [len(f) for f in found])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), batch.column("key").take(pa.array(row))], ["band", "key"])
-
-    return run
-
-
 def _maps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.list_value_length(batch.column("shingles")).to_numpy().astype(np.int64)
         bits = np.zeros((len(batch), 64 * MAP_WORDS), bool)
         values = batch.column("shingles").flatten().to_numpy().view(np.uint64)
         bits[np.repeat(np.arange(len(batch)), sizes), values % np.uint64(bits.shape[1])] = True
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        low = registers_of(values, ends).astype(np.uint8) & ((1 << SIGNATURE_BITS) - 1)
         words = np.packbits(bits, axis=1).view(np.int64)
-        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sizes), *map(pa.array, words.T)], ["key", "n", *MAP])
+        signature = (low[:, ::2] << SIGNATURE_BITS | low[:, 1::2]).view(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("key"), pa.array(sizes), *map(pa.array, words.T), *map(pa.array, signature.T)], ["key", "n", *MAP, *SIGNATURE]
+        )
 
 
 def _shingle_sets(keys: DataFrame, classes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
@@ -240,12 +218,35 @@ def _with_component(members: DataFrame, component: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("of", "key")).drop("of")
 
 
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each set of which a similar enough set must have one, with their places among its shingles, rarest first.
+
+    These are as many as may be missing without the sets falling below ``percent``, and one more.
+    """
+    held = sets.select("key", F.explode("shingles").alias("band"))
+    often = held.groupBy("band").agg(F.count("*").alias("often"))
+    ordered = held.join(often, "band").groupBy("key").agg(F.array_sort(F.collect_list(F.struct("often", "band"))).alias("held"))
+    n = F.size("held")
+    first = F.slice("held", F.lit(1), n - F.ceil(n * percent / 100).cast("int") + 1)
+    return ordered.select("key", F.posexplode(first).alias("at", "s")).select("s.band", "s.often", "at", "key")
+
+
+def _one_of_equal_lists(members: DataFrame) -> DataFrame:
+    """``members`` without bands of a single class and those whose classes a rarer band has too."""
+    lists = members.groupBy("band", "often").agg(F.count("*").alias("n"), F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("s"))
+    kept = lists.where("n > 1").groupBy("n", "s").agg(F.min(F.struct("often", "band"))["band"].alias("band"))
+    return members.join(kept, "band", "left_semi").drop("often")
+
+
 def _between_components(members: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes that share a band but no component, and may be similar enough by their bit maps.
+    """Pairs of classes that share a band but no component, and may be similar enough by what ``maps`` tells.
 
     In each band the largest component's classes are paired with the others',
     and the others' among themselves. Where two sets' maps differ in d bits, the
-    sets differ in d shingles at least, which rules most pairs out as they meet.
+    sets differ in d shingles at least. Where they differ in a share x of their
+    registers, these differ in 2x of their four lowest bits on average. And where
+    the first shingle that two sets share comes late in their common order
+    (``at``), too few are left for them to share. Each rules pairs out as they meet.
     """
     sizes = members.groupBy("band", "component").count()
     largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("comps"))
@@ -253,11 +254,23 @@ def _between_components(members: DataFrame, maps: DataFrame, percent: int) -> Da
     others = members.where("component != largest").drop("largest", "comps")
     others = others.select("band", *[F.col(c).alias(f"o_{c}") for c in others.columns if c != "band"])
     both = F.col("n") + F.col("o_n")
-    differ = sum((F.bit_count(F.col(m).bitwiseXOR(F.col(f"o_{m}"))) for m in MAP), F.lit(0))
+
+    def differ(columns: list[str]) -> Column:
+        return sum((F.bit_count(F.col(m).bitwiseXOR(F.col(f"o_{m}"))) for m in columns), F.lit(0))
+
+    apart = 1 - percent / 100
+    bits = SIGNATURE_BITS / 2
+    error = math.sqrt(REGISTERS * apart * (bits * bits + bits / 2 - apart * bits * bits))
+    close = (
+        (F.least("n", "o_n") * 100 >= F.greatest("n", "o_n") * percent)
+        & (F.least(F.col("n") - F.col("at"), F.col("o_n") - F.col("o_at")) * (100 + percent) >= both * percent)
+        & ((both - differ(MAP)) * (100 + percent) >= both * 2 * percent)
+        & (differ(SIGNATURE) <= REGISTERS * apart * bits + SCREEN_ERRORS * error)
+    )
     new = (F.col("o_component") != F.col("component")) & ((F.col("component") == F.col("largest")) | (F.col("o_key") > F.col("key")))
     return (
         others.join(members, "band")
-        .where(new & ((both - differ) * (100 + percent) >= both * 2 * percent))
+        .where(new & close)
         .select(F.greatest("o_key", "key").alias("a"), F.least("o_key", "key").alias("b"))
         .distinct()
     )
@@ -299,16 +312,13 @@ def near_duplicates(
     keys = members.join(mixed.where("low < high"), "band").select("key").distinct()
     sets = scratch.save(_shingle_sets(keys, classes, texts, shingle_words), "mixed-sets")
     scratch.drop("members")
-    counts = np.zeros(1 << COUNT_BITS, np.int64)
-    for r in sets.mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toLocalIterator():
-        counts[r["slot"]] = r["n"]
-    counts = docs.sparkSession.sparkContext.broadcast(counts)
-    rare = sets.mapInArrow(_rarest(counts, percent), "band long, key long")
-    maps = sets.mapInArrow(_maps, ", ".join(f"{c} long" for c in ("key", "n", *MAP)))
+    rare = scratch.save(_rarest(sets, percent), "rare")
+    rare = _one_of_equal_lists(rare)
+    maps = sets.mapInArrow(_maps, ", ".join(f"{c} long" for c in ("key", "n", *MAP, *SIGNATURE)))
     pairs = _between_components(_with_component(rare, component), maps, percent)
     links = links.unionByName(_confirmed(_likely(pairs, classes, percent), sets, percent))
     component = connected_components(links, scratch, "all")
-    scratch.drop("mixed-sets")
+    scratch.drop("mixed-sets", "rare")
     grouped = classes.join(component.toDF("key", "component"), "key", "left").select(
         "key", "first_id", F.coalesce("component", "key").alias("component")
     )
