@@ -18,8 +18,8 @@ FANOUT_BITS = 4
 FILE_RECORDS = 1_000
 
 
-def warc_records(pages: DataFrame) -> DataFrame:
-    """Pages as WARC/1.1 resource records (file, offset, page_id, record), about a thousand to a file.
+def unplaced_records(pages: DataFrame) -> DataFrame:
+    """Pages as WARC/1.1 resource records (file, page_id, size, record), about a thousand to a file.
 
     Null addresses and contents are written as empty.
     """
@@ -28,21 +28,31 @@ def warc_records(pages: DataFrame) -> DataFrame:
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: "), url, F.lit("\r\nContent-Length: "), F.length(body).cast("string"), F.lit("\r\n\r\n")
     )
-    records = pages.select(
-        F.pmod(F.xxhash64("page_id", "url"), F.lit(files)).alias("file"), "page_id", F.concat(head.cast("binary"), body, F.lit("\r\n\r\n").cast("binary")).alias("record")
-    )
-    size = F.length("record").cast("long")
-    order = Window.partitionBy("file").orderBy("page_id", F.xxhash64("record")).rowsBetween(Window.unboundedPreceding, 0)
-    return records.select("file", (F.sum(size).over(order) - size).alias("offset"), "page_id", "record")
+    record = F.concat(head.cast("binary"), body, F.lit("\r\n\r\n").cast("binary"))
+    records = pages.select(F.pmod(F.xxhash64("page_id", "url"), F.lit(files)).alias("file"), "page_id", record.alias("record"))
+    return records.select("file", "page_id", F.length("record").cast("long").alias("size"), "record")
+
+
+def placed(records: DataFrame, tie: str) -> DataFrame:
+    """Records with their ``offset`` in their file, in the order of ``page_id`` and then of ``tie``.
+
+    All columns are shuffled, so contents should be replaced by their digests first wherever these suffice.
+    """
+    order = Window.partitionBy("file").orderBy("page_id", tie).rowsBetween(Window.unboundedPreceding, 0)
+    return records.withColumn("offset", F.sum("size").over(order) - F.col("size")).drop("size")
 
 
-def merkle_levels(records: DataFrame, levels: int, scratch: ScratchTables, name: str) -> list[DataFrame]:
+def warc_records(pages: DataFrame) -> DataFrame:
+    """Pages as WARC/1.1 records in their files: (file, offset, page_id, record)."""
+    return placed(unplaced_records(pages), "record").select("file", "offset", "page_id", "record")
+
+
+def merkle_levels(leaves: DataFrame, levels: int, scratch: ScratchTables, name: str) -> list[DataFrame]:
     """Tree levels from the records' hashes (file, place, digest) up to one root per file.
 
     Records that share an offset by mistake count as one range's records in the order of their hashes.
     """
-    leaves = records.select("file", F.col("offset").alias("place"), F.sha2("record", 256).alias("digest"))
-    out = [scratch.save(leaves, f"{name}-0")]
+    out = [leaves]
     for level in range(1, levels + 1):
         shift = RANGE_BITS if level == 1 else FANOUT_BITS
         place = F.shiftright("place", shift) if level < levels else F.lit(0).cast("long")
@@ -58,14 +68,21 @@ def audit_replica(original: DataFrame, replica: DataFrame) -> DataFrame:
 
     Returns ``file``, ``offset`` and ``problem``: ``changed``, ``missing`` from
     the replica, or ``added`` in it. Identical copies give no rows. Rows without
-    a file or offset cannot be placed and are left out.
+    a file or offset cannot be placed and are left out. Instead of ``record``, a
+    copy may hold its SHA-256 as ``digest``. Contents are hashed as they are
+    read; only digests are stored and shuffled.
     """
     scratch = ScratchTables(original.sparkSession, "archive-audit")
-    placed = "file IS NOT NULL AND offset IS NOT NULL"
-    longest = original.agg(F.max("offset")).first()[0] or 0
-    longest = max(longest, replica.agg(F.max("offset")).first()[0] or 0)
+
+    def leaves(copy: DataFrame, name: str) -> DataFrame:
+        digest = F.col("digest") if "digest" in copy.columns else F.sha2("record", 256)
+        known = copy.where("file IS NOT NULL AND offset IS NOT NULL")
+        return scratch.save(known.select("file", F.col("offset").alias("place"), digest.alias("digest")), f"{name}-0")
+
+    copies = {name: leaves(copy, name) for name, copy in (("original", original), ("replica", replica))}
+    longest = max(t.agg(F.max("place")).first()[0] or 0 for t in copies.values())
     levels = 2 + max(0, -(-(longest.bit_length() - RANGE_BITS) // FANOUT_BITS))
-    ours, theirs = (merkle_levels(t.where(placed), levels, scratch, n) for t, n in ((original, "original"), (replica, "replica")))
+    ours, theirs = (merkle_levels(t, levels, scratch, name) for name, t in copies.items())
     suspect = None
     for level in range(levels, -1, -1):
         a, b = ours[level], theirs[level]

@@ -268,6 +268,18 @@ def test_audit_names_exactly_the_damaged_records(spark):
     assert audit_replica(records, records).count() == 0
 
 
+def test_audit_of_odd_records(spark):
+    pages = [(1, None, None, "clash"), (1, None, None, "clash"), (None, "u", "x", ""), (2, "u", "x" * 200_000, ""), (2, "u", "y", "")]
+    records = warc_records(spark.createDataFrame(pages, "page_id long, url string, html string, digest_of string"))
+    assert records.count() == 5 and records.select("offset").distinct().count() == 5
+    none = records.limit(0)
+    assert audit_replica(none, none).count() == 0
+    assert {r["problem"] for r in audit_replica(records, none).collect()} == {"missing"}
+    assert [r["problem"] for r in audit_replica(none, records).collect()] == ["added"] * 5
+    digests = records.select("file", "offset", F.sha2("record", 256).alias("digest"))
+    assert audit_replica(records, digests).count() == 0
+
+
 def test_pipeline_tells_rows_apart_that_share_or_lack_an_id(spark, data_root):
     folder = f"{data_root}/sf0.001"
     leak = jobs.read_corpus_table(spark, folder, "benchmark").first()["text"]
