@@ -1,8 +1,8 @@
 """Toxicity scores from subword embeddings, for texts of any length.
 
-A word is the bag of its character n-grams of three to six bytes, word ends
+A word is the bag of its character n-grams of four to eight bytes, word ends
 included, so an unseen misspelling still shares most of its vectors with words
-that were seen. A window of eight words is the average of its n-grams' vectors,
+that were seen. A window of five words is the average of its n-grams' vectors,
 which a linear softmax judges; vectors and softmax are trained together. A
 document is as toxic as its worst window: one insult in a long text counts.
 
@@ -23,12 +23,10 @@ from pyspark.sql import functions as F
 
 from epiframe.llm.wordhash import mix, word_starts
 
-SIZES = (3, 4, 5, 6)
-BUCKET_BITS = 18
-WINDOW_WORDS = 8
+SIZES = (4, 5, 6, 7, 8)
+BUCKET_BITS = 20
+WINDOW_WORDS = 5
 DIMENSIONS = 8
-#: Labelled documents of each class that training reads at most, chosen by a hash of their id.
-SAMPLE = {1: 2_000, 0: 4_000}
 ROUNDS, STEPS = 4, 40
 CHUNK_BYTES = 1 << 20
 
@@ -190,7 +188,7 @@ def _calibrated(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 def train(texts: list[bytes], toxic: np.ndarray) -> Model:
     """Fit on labelled texts; every fourth one is left out and sets the scale of the scores.
 
-    Without texts of both classes nothing can be learned, and every score is 0.
+    Without texts of both classes nothing can be learned, and every score is next to 0.
     """
     toxic = np.asarray(toxic, bool)
     aside = np.arange(len(texts)) % 4 == 3
@@ -212,14 +210,16 @@ def train(texts: list[bytes], toxic: np.ndarray) -> Model:
     return Model(weights.astype(np.float32), slope, intercept)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
-    """Train on up to ``SAMPLE`` documents of each class, by ``labels`` (id, toxic).
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_toxic: int = 2_000, most_clean: int = 4_000
+) -> Model:
+    """Train on up to ``most_toxic`` and ``most_clean`` documents, chosen by a hash of their id, by ``labels`` (id, toxic).
 
     Rows without an id or label teach nothing; an id with several labels is toxic if one says so.
     """
     ids = labels.where(F.col(id_col).isNotNull() & F.col("toxic").isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").alias("toxic"))
     chosen = None
-    for label, most in SAMPLE.items():
+    for label, most in ((1, most_toxic), (0, most_clean)):
         part = ids.where(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id").limit(most)
         chosen = part if chosen is None else chosen.unionByName(part)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
