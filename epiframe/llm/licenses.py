@@ -2,8 +2,9 @@
 
 Around each licensing word, across line breaks, runs of words are compared with
 each template's wording. A run that holds enough of it is compressed alone and
-then with the template as a raw zstandard dictionary, which must save bytes. The
-closest template is reported with the differences, and the search goes on after it.
+then with the template as a raw zstandard dictionary. The template that saves most
+bytes wins, if the exact differences in wording do not make it another license,
+and the search goes on after it.
 """
 
 from __future__ import annotations
@@ -19,8 +20,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
+
+def gnu_wordings(name: str, version: str, title: str) -> list[str]:
+    """How a license of the GNU family is named and granted."""
+    program, under = "This program is free software", f"you can redistribute it and/or modify it under the terms of the {name}"
+    return [
+        f"{name}, version {version}",
+        f"This work is licensed under the {name}, version {version}.",
+        f"{program}: {under} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+        "later version.",
+        f"{program}: {under} version {version} as published by the Free Software Foundation.",
+        title,
+    ]
+
+
 #: Wordings of public license notices by SPDX identifier.
 TEMPLATES = {
+    "AGPL-3.0": gnu_wordings("GNU Affero General Public License", "3", "GNU Affero General Public License Version 3, 19 November 2007"),
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
@@ -29,8 +46,14 @@ TEMPLATES = {
         "See the License for the specific language governing permissions and limitations under the License.",
         "Apache License Version 2.0, January 2004",
     ],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted."],
+    "BSD-2-Clause": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution.",
+    ],
     "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
         "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
         "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
@@ -38,6 +61,11 @@ TEMPLATES = {
         "copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software "
         "without specific prior written permission.",
     ],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "CC0 1.0 Universal",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ],
     "CC-BY-4.0": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
@@ -53,22 +81,14 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Creative Commons Attribution-ShareAlike 4.0 International Public License",
     ],
-    "GPL-2.0": [
-        "This work is licensed under the GNU General Public License, version 2.",
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-        "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
-        "version 2 as published by the Free Software Foundation.",
-        "GNU General Public License Version 2, June 1991",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
-        "version 3 as published by the Free Software Foundation.",
-        "GNU General Public License Version 3, 29 June 2007",
+    "GPL-2.0": gnu_wordings("GNU General Public License", "2", "GNU General Public License Version 2, June 1991"),
+    "GPL-3.0": gnu_wordings("GNU General Public License", "3", "GNU General Public License Version 3, 29 June 2007"),
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
+        "that the above copyright notice and this permission notice appear in all copies.",
     ],
+    "LGPL-2.1": gnu_wordings("GNU Lesser General Public License", "2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    "LGPL-3.0": gnu_wordings("GNU Lesser General Public License", "3", "GNU Lesser General Public License Version 3, 29 June 2007"),
     "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
     "MIT": [
         "Released under the MIT License.",
@@ -85,11 +105,16 @@ TEMPLATES = {
         "Mozilla Public License Version 2.0 1. Definitions",
     ],
 }
-CUES = r"(?i)licen[cs]e|redistribution\W+and\W+use|all\W+rights\W+reserved|permission\W+is\W+hereby\W+granted|program\W+is\W+free\W+software"
+CUES = (
+    r"(?i)licen[cs]e|redistribution\W+and\W+use|all\W+rights\W+reserved|permission\W+(is\W+hereby\W+granted|to\W+use)"
+    r"|program\W+is\W+free\W+software|\bcc0\b|waived\W+all\W+copyright"
+)
 #: A notice must hold this share of the template's words, in order.
 COVERED = 0.75
 #: Words that tell licenses apart, of which a notice may lack none.
 TELLING = re.compile(r"\d|^(by|nc|sa|nd|mit|apache|gnu|mozilla|attribution)\b")
+#: Words that make a license another one where a notice has them and the template doesn't.
+CHANGING = re.compile(r"^(affero|lesser|library|attribution-\w+|noncommercial|sharealike|noderivatives|nc|sa|nd)\b")
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 _CUE = re.compile(CUES)
 
@@ -121,7 +146,8 @@ def _templates() -> list[tuple]:
     kind = zstandard.DICT_TYPE_RAWCONTENT
     made = []
     for license_, wordings in TEMPLATES.items():
-        for wording in wordings:
+        names = [license_ + end for end in (("", "-only", "-or-later") if "GPL" in license_ else ("",))]
+        for wording in [*wordings, *(f"{label}: {name}" for name in names for label in ("SPDX-License-Identifier", "License"))]:
             words, _, _, cues = _words(wording)
             known = zstandard.ZstdCompressionDict(wording.encode(), dict_type=kind)
             made.append((license_, words, set(words), cues, zstandard.ZstdCompressor(19, dict_data=known)))
@@ -137,7 +163,10 @@ def _aligned(wanted: list[str], words: list[str]) -> tuple[int, int, int, list[s
         return None
     low, high = blocks[0].b, blocks[-1].b + blocks[-1].size
     inside = {i for b in blocks for i in range(b.b, b.b + b.size)}
-    return low, high, len(found), missing, [words[i] for i in range(low, high) if i not in inside]
+    added = [words[i] for i in range(low, high) if i not in inside]
+    if any(map(CHANGING.search, added)) or (added and len(wanted) <= 2):
+        return None
+    return low, high, len(found), missing, added
 
 
 def match_notices(text: str) -> list[Notice]:
@@ -167,7 +196,7 @@ def match_notices(text: str) -> list[Notice]:
                     stop += 1
                 data = text[start:stop].encode()
                 saved = len(alone.compress(data)) - len(known.compress(data))
-                rank = (n - len(added), saved)
+                rank = (saved, n - len(added))
                 if saved > 0 and (best is None or rank > best[0]):
                     best = rank, first + high, Notice(start, text[start:stop], license_, saved, n / len(wanted), missing, added)
         if best:

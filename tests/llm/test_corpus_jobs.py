@@ -15,7 +15,7 @@ from epiframe.llm.archive_audit import audit_replica, warc_records
 from epiframe.llm.components import connected_components
 from epiframe.llm.decontamination import find_contained_items
 from epiframe.llm.language_model import score_texts
-from epiframe.llm.licenses import find_license_notices, match_notices
+from epiframe.llm.licenses import TEMPLATES, find_license_notices, match_notices
 from epiframe.llm.near_duplicates import near_duplicates
 from epiframe.llm.packing import best_fit, local_search, pack_documents
 from epiframe.llm.sharding import shard_documents
@@ -259,6 +259,37 @@ def test_reserved_rights_and_standard_headers_are_notices():
     assert [[n.license for n in match_notices(t)] for t in texts] == [[license_] for license_ in texts.values()]
 
 
+def test_similar_licenses_are_told_apart():
+    bsd = TEMPLATES["BSD-2-Clause"][0]
+    header = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License as " \
+        "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    texts = {
+        bsd: ["BSD-2-Clause"],
+        TEMPLATES["BSD-3-Clause"][0]: ["BSD-3-Clause"],
+        "Redistribution and use in source and binary forms, with or without modification, are permitted.": ["BSD"],
+        "GNU Lesser General Public License, version 3": ["LGPL-3.0"],
+        header.format("Affero", 3): ["AGPL-3.0"],
+        header.format("Lesser", "2.1"): ["LGPL-2.1"],
+        header.format("", 2): ["GPL-2.0"],
+        "# SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0"],
+        "License: MIT": ["MIT"],
+        "a license of MIT Press": [],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "a license to use GNU make": [],
+    }
+    assert {t: [n.license for n in match_notices(t)] for t in texts} == texts
+
+
+def test_notices_of_odd_rows(spark):
+    line = "Released under the MIT License."
+    rows = [(1, line, "clash"), (1, line, "clash"), (None, line, ""), (2, "word " * 50_000 + line, ""), (3, None, ""), (4, "", "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, license string")
+    found = [(r["doc_id"], r["start"], r["license"]) for r in find_license_notices(docs).collect()]
+    assert sorted(found, key=str) == sorted([(1, 0, "MIT"), (1, 0, "MIT"), (None, 0, "MIT"), (2, 250_000, "MIT")], key=str)
+    assert find_license_notices(docs.limit(0)).count() == 0
+
+
 def test_audit_names_exactly_the_damaged_records(spark):
     pages = spark.range(400).select(F.col("id").alias("page_id"), F.lit("http://a").alias("url"), F.repeat(F.lit("x"), (F.col("id") * 7).cast("int")).alias("html"))
     records = warc_records(pages)
