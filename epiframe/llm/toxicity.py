@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from epiframe.llm.wordhash import mix, word_starts
 
 SIZES = (4, 5, 6, 7, 8)
-BUCKET_BITS = 20
+BUCKET_BITS = 19
 WINDOW_WORDS = 5
 DIMENSIONS = 8
 ROUNDS, STEPS = 4, 40
@@ -137,7 +137,7 @@ def _picked(texts: list[bytes], weights: np.ndarray) -> list[np.ndarray]:
 
 def _telling(texts: list[bytes], toxic: np.ndarray) -> np.ndarray:
     """For each n-gram bucket, the log-odds that a text with it is toxic rather than clean."""
-    seen = np.zeros((2, 1 << BUCKET_BITS))
+    seen = np.zeros((2, 1 << BUCKET_BITS), np.float32)
     for text, label in zip(texts, toxic):
         found = [bucket[whole] for bucket, whole in _ngrams(_joined([text])[0])]
         seen[int(label), np.unique(np.concatenate(found))] += 1
@@ -151,20 +151,21 @@ def _fit(bags: list[np.ndarray], toxic: np.ndarray, vectors: np.ndarray, softmax
     use = np.flatnonzero([len(b) > 0 for b in bags])
     sizes = np.array([len(bags[i]) for i in use], np.float32)
     grams = np.concatenate([bags[i] for i in use])
-    ids, local = np.unique(grams, return_inverse=True)
-    bag = np.repeat(np.arange(len(use)), sizes.astype(int))
+    ids = np.unique(grams)
+    local = np.searchsorted(ids, grams).astype(np.int32)
+    bag = np.repeat(np.arange(len(use), dtype=np.int32), sizes.astype(int))
     y = np.stack([~toxic[use], toxic[use]], axis=1).astype(np.float32)
     weight = (y / np.maximum(y.sum(axis=0), 1)).sum(axis=1)[:, None] / 2
     starts = np.concatenate([[0], np.cumsum(sizes.astype(int))[:-1]])
     own = vectors[ids]
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in (own, softmax)]
     for step in range(1, STEPS + 1):
-        mean = np.add.reduceat(own[local], starts) / sizes[:, None]
+        mean = np.stack([np.add.reduceat(column[local], starts) for column in own.T], axis=1) / sizes[:, None]
         logit = mean @ softmax[:-1] + softmax[-1]
         p = np.exp(logit - logit.max(axis=1, keepdims=True))
         error = (p / p.sum(axis=1, keepdims=True) - y) * weight
-        back = (error @ softmax[:-1].T / sizes[:, None])[bag]
-        grad = np.stack([np.bincount(local, back[:, d], len(ids)) for d in range(DIMENSIONS)], axis=1).astype(np.float32)
+        back = error @ softmax[:-1].T / sizes[:, None]
+        grad = np.stack([np.bincount(local, column[bag], len(ids)).astype(np.float32) for column in back.T], axis=1)
         grads = [grad + 1e-6 * own, np.vstack([mean.T @ error, error.sum(axis=0)]) + 1e-4 * softmax]
         for parameter, g, (m, v) in zip((own, softmax), grads, moments):
             m += 0.1 * (g - m)
@@ -196,7 +197,7 @@ def train(texts: list[bytes], toxic: np.ndarray) -> Model:
         return Model(np.zeros(1 << BUCKET_BITS, np.float32), 0.0, -np.inf)
     own, labels = [t for t, a in zip(texts, aside) if not a], toxic[~aside]
     random = np.random.default_rng(7)
-    vectors = random.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
+    vectors = 0.1 * random.standard_normal((1 << BUCKET_BITS, DIMENSIONS), np.float32)
     softmax = random.normal(0, 0.1, (DIMENSIONS + 1, 2)).astype(np.float32)
     weights, clean = _telling(own, labels), []
     for _ in range(ROUNDS):
@@ -205,7 +206,9 @@ def train(texts: list[bytes], toxic: np.ndarray) -> Model:
         clean += [bag for bag, label in zip(picked, labels) if not label]
         _fit(toxic_now + clean, np.arange(len(toxic_now) + len(clean)) < len(toxic_now), vectors, softmax)
         weights = vectors @ (softmax[:-1, 1] - softmax[:-1, 0])
-        weights[np.setdiff1d(np.arange(1 << BUCKET_BITS), np.concatenate(toxic_now + clean))] = 0
+        unseen = np.ones(1 << BUCKET_BITS, bool)
+        unseen[np.concatenate(toxic_now + clean)] = False
+        weights[unseen] = 0
     slope, intercept = _calibrated(worst_windows([t for t, a in zip(texts, aside) if a], weights), toxic[aside])
     return Model(weights.astype(np.float32), slope, intercept)
 
