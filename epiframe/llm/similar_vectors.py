@@ -130,7 +130,9 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     ``component_id`` (smallest id reachable over links, itself included) and
     ``kept`` (whether that is its own id). Vectors that are null, zero, or hold a
     null or non-finite component link with nothing, nor do rows without an id.
-    Vectors of different lengths are never compared.
+    Vectors of different lengths are never compared. Repeated rows are linked with
+    each other. Ids should name one vector each: different vectors with the same id
+    count as one in each other's groups and links. An empty table gives no rows.
     """
     scratch = ScratchTables(vectors.sparkSession, "similar-vectors")
     v = F.col(vector_col).cast("array<double>")
