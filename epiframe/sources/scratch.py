@@ -3,7 +3,7 @@
 Writing a step's rows cuts the lineage, so a lost executor costs a re-read and
 not a recomputation. The folder must be one that the driver and every executor
 share: the session's ``spark.checkpoint.dir``, else the folder set with
-``setCheckpointDir``, else the warehouse folder.
+``setCheckpointDir``, else the warehouse folder. On a cluster one of them must be set.
 """
 
 from __future__ import annotations
@@ -13,13 +13,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def warehouse_folder(spark: SparkSession) -> str:
+    """The session's warehouse folder; on a cluster it must have been chosen, as the default lies on one machine."""
+    context = spark.sparkContext
+    if not context.master.startswith("local") and not context.getConf().contains("spark.sql.warehouse.dir"):
+        raise RuntimeError("set spark.sql.warehouse.dir (and spark.checkpoint.dir) to folders that all machines share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder for intermediate data."""
-    return (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch"
-    ).rstrip("/")
+    chosen = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return chosen.rstrip("/") if chosen else f"{warehouse_folder(spark)}/_scratch"
 
 
 class ScratchTables:
