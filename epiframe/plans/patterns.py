@@ -107,10 +107,14 @@ def epidemic_pattern_clusters(spark: SparkSession, deaths: DataFrame, k: int = 5
     k-means on the distinct monthly profiles, weighted by their countries, from
     ``starts`` random starting points; the result with the least squared distance
     stays. Clusters are numbered from 1; there are fewer than ``k`` only if there
-    are fewer distinct profiles.
+    are fewer distinct profiles. Every step of k-means is a job over all distinct
+    profiles, so they are stored first: read back, they lie in as few partitions
+    as their size asks for.
     """
-    profiles = ScratchTables(spark, "epidemic-patterns").save(monthly_profiles(deaths), "profiles")
-    points = profiles.groupBy("profile").count().select(array_to_vector("profile").alias("features"), F.col("count").cast("double")).persist()
+    scratch = ScratchTables(spark, "epidemic-patterns")
+    profiles = scratch.save(monthly_profiles(deaths), "profiles")
+    distinct = scratch.save(profiles.groupBy("profile").agg(F.count("*").cast("double").alias("count")), "distinct")
+    points = distinct.select(array_to_vector("profile").alias("features"), "count").persist()
     k = min(k, points.count())
     if k < 2:
         return profiles.select("location", F.lit(1).alias("cluster"))

@@ -209,3 +209,19 @@ def test_fewer_patterns_than_clusters(spark):
     found = {r.location: r.cluster for r in epidemic_pattern_clusters(spark, rows).collect()}
     assert set(found) == {"A", "B", "C"} and found["A"] == found["B"] != found["C"]
     assert epidemic_pattern_clusters(spark, rows.limit(0)).count() == 0
+
+
+def test_cluster_steps_run_in_few_tasks_whatever_the_shuffle_setting(spark):
+    rows = cases(spark, *[("North", f"P{p}", f"2021-0{1 + p % 5}-01", 1.0, 5.0, "0", "0", "2021-09-01") for p in range(20)])
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "67")
+    context.setJobGroup("clusters", "")
+    try:
+        epidemic_pattern_clusters(spark, rows, k=2, starts=1)
+    finally:
+        spark.conf.set(setting, before)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("clusters") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 67
