@@ -54,9 +54,12 @@ class VersionedParts:
         return rows.join(versions, [*self._parts, "version"], "left_semi").drop("version")
 
     def replace(self, rows: DataFrame, change: int = FIRST) -> None:
-        """Store ``rows`` as the new versions of their parts; other parts stay as they are."""
+        """Store ``rows`` as the new versions of their parts; other parts stay as they are.
+
+        Rows are gathered by part first, so that a part is not split into a file for every task.
+        """
         target = f"{self._path}/rows/version={change}"
-        rows.write.mode("overwrite").partitionBy(*self._parts).parquet(target)
+        rows.repartition(*self._parts).write.mode("overwrite").partitionBy(*self._parts).parquet(target)
         written = self._spark.read.schema(self._schema).parquet(target).select(*self._parts).distinct()
         versions = written.withColumn("version", F.lit(change).cast("bigint"))
         if change != FIRST:

@@ -128,3 +128,13 @@ def test_update_merge_touches_one_month_and_survives_a_half_written_change(spark
     _update_rows(spark, (2, days[1], "8")).coalesce(1).write.parquet(f"{base}/src/part=2")
     assert run() == {(days[0], "1"), (days[1], "8")}
     assert january() == before
+
+
+def test_stored_parts_are_not_split_by_the_tasks_that_write_them(spark):
+    base = tempfile.mkdtemp(prefix="epiframe-parts-")
+    deaths = deaths_df(spark, [("North", "Alpha", dt.date(2021, m, d), 1.0, 1.0, 1.0, "1", "0") for m in (1, 2) for d in range(1, 25)])
+    _update_rows(spark, (1, dt.date(2021, 2, 5), "7")).write.parquet(f"{base}/src/part=1")
+    stream = streaming.read_stream(spark, f"{base}/src/part=*", "case_death_updates")
+    streaming.case_death_updates(stream, deaths.repartition(6), f"{base}/result", f"{base}/bad", f"{base}/checkpoint")
+    for month in ("2021-01", "2021-02"):
+        assert len(glob.glob(f"{base}/result/rows/version=-1/month={month}/*/*.parquet")) == 1
