@@ -6,10 +6,9 @@ where the pressure on day s is ``sum_k w_k * I_(s-k)``: earlier incidence
 weighted by the serial-interval distribution ``w`` (a gamma distribution
 discretised on days 1..``max_lag``).
 
-The pressure is built by scattering each day's incidence forward to the
-``max_lag`` days it influences and summing per (series, day): plain
-aggregations over rows already reduced to one per series and day, so their
-size is bounded by the calendar, not by how many rows a location holds.
+The pressure of a whole week is itself a weighted sum of earlier incidence, so
+one window over rows already reduced to one per series and day gives both sums.
+Its partitions are bounded by the calendar, not by how many rows a location holds.
 Days without a report count as days without new cases. Days without any
 pressure, and the first ``max_lag`` days of a series (whose earlier incidence is
 unknown), give NULL. The pressure is returned too: a ratio of small sums is noisy.
@@ -22,7 +21,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiframe.operators import country_rows, join_null_safe
+from epiframe.operators import country_rows
 
 SERIES = ["location", "subregion"]
 # Serial interval of the gamma family used for weighting, in days.
@@ -48,31 +47,21 @@ def reproduction_number_estimate(deaths: DataFrame, weights: list[float] | None
     daily = rows.groupBy(*SERIES, "date").agg(
         F.greatest(F.coalesce(F.max("new_cases"), F.lit(0.0)), F.lit(0.0)).alias("incidence")
     )
-    lags = F.array(*[F.struct(F.lit(k + 1).alias("k"), F.lit(wk).alias("w")) for k, wk in enumerate(w)])
-    pressure = (
-        daily.select(*SERIES, "date", "incidence", F.explode(lags).alias("l"))
-        .select(*SERIES, F.date_add("date", F.col("l.k")).alias("date"), (F.col("incidence") * F.col("l.w")).alias("p"))
-        .groupBy(*SERIES, "date")
-        .agg(F.sum("p").alias("pressure"))
-    )
-    span = daily.groupBy(*SERIES).agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    calendar = span.select(*SERIES, F.explode(F.sequence("first", "last")).alias("date"))
-    both = join_null_safe(calendar, daily.withColumn("reported", F.lit(True)), [*SERIES, "date"], how="left")
-    both = join_null_safe(both, pressure, [*SERIES, "date"], how="left")
-    week = Window.partitionBy(*SERIES).orderBy(F.unix_date("date")).rangeBetween(-6, 0)
-    whole = Window.partitionBy(*SERIES)
-    sums = both.select(
+    series = Window.partitionBy(*SERIES).orderBy(F.unix_date("date"))
+    # incidence m days ago presses on each of the last 7 days that lies 1..len(w) days after it
+    weekly = [sum(w[max(m - 7, 0) : m]) for m in range(1, len(w) + 7)]
+    earlier = [F.coalesce(F.sum("incidence").over(series.rangeBetween(-m, -m)), F.lit(0.0)) * wm for m, wm in enumerate(weekly, 1)]
+    sums = daily.select(
         *SERIES,
         "date",
-        "reported",
-        F.sum(F.coalesce("incidence", F.lit(0.0))).over(week).alias("incidence_7d"),
-        F.sum(F.coalesce("pressure", F.lit(0.0))).over(week).alias("pressure_7d"),
-        F.min("date").over(whole).alias("__start"),
+        F.sum("incidence").over(series.rangeBetween(-6, 0)).alias("incidence_7d"),
+        sum(earlier[1:], earlier[0]).alias("pressure_7d"),
+        F.min("date").over(series.rangeBetween(Window.unboundedPreceding, 0)).alias("__start"),
     )
     usable = (F.col("pressure_7d") > 0) & (
         F.col("date") >= F.date_add("__start", len(w) + 6)
     )
-    return sums.filter("reported").select(
+    return sums.select(
         *SERIES,
         "date",
         "incidence_7d",
