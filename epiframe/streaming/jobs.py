@@ -3,13 +3,15 @@
 Design:
 
 * Running aggregates (daily global totals, peak deaths per country, the
-  latest world row, arrivals per day) are ordinary streaming ``groupBy``
+  latest world row) are ordinary streaming ``groupBy``
   aggregations. Spark keeps their state in the checkpoint; the state is
   bounded by the calendar or the number of locations, so no watermark is
   needed and a row a year late still updates its own day. In ``complete``
   mode each micro-batch emits the whole (small) result, which
   ``foreachBatch`` writes over the result folder: replaying a batch after a
   failure writes the same rows again.
+* The arrival monitor needs every location of a day, so it stores those of each
+  micro-batch as files and counts again only the days that batches share.
 * Running vaccination totals store each micro-batch's rows and day sums under
   folders named by its batch id, which a replay rewrites, and renew only the
   totals per location and day. The merge of updates writes new versions of only
@@ -132,21 +134,38 @@ def latest_world_fatality(
 def arrival_monitor(stream: DataFrame, result_path: str, checkpoint: str, once: bool = True, late_days: int = 7) -> StreamingQuery:
     """Rows, late rows and distinct locations per arrival day.
 
-    State is kept per (arrival day, location), which makes the distinct
-    count exact; each batch folds it into one row per arrival day.
+    Each batch stores its own locations per arrival day, and its totals per day,
+    under ``arrivals`` of the checkpoint folder, which a replay rewrites. Days
+    of one batch keep that batch's totals; only for days that several batches
+    share are the stored locations counted again, which keeps the count exact.
     """
+    spark = stream.sparkSession
     day = F.to_date("loaded_at")
     late = F.col("date").isNotNull() & (F.datediff(day, F.col("date")) > late_days)
-    agg = stream.groupBy(day.alias("arrival_day"), "location").agg(
-        F.count(F.lit(1)).alias("rows"), F.count(F.when(late, F.lit(1))).alias("late_rows")
-    )
+    arrivals = stream.select(day.alias("arrival_day"), "location", late.alias("late"))
 
-    def finish(b: DataFrame) -> DataFrame:
-        return b.groupBy("arrival_day").agg(
+    def process(batch: DataFrame, batch_id: int) -> None:
+        seen, days = (f"{checkpoint}/arrivals/{part}" for part in ("locations", "days"))
+        located = batch.groupBy("arrival_day", "location").agg(F.count(F.lit(1)).alias("rows"), F.count_if("late").alias("late_rows"))
+        located.write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
+        spark.read.parquet(f"{seen}/batch_id={batch_id}").groupBy("arrival_day").agg(
             F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"), F.count("location").alias("locations")
+        ).write.mode("overwrite").parquet(f"{days}/batch_id={batch_id}")
+        totals = spark.read.parquet(days).groupBy("arrival_day").agg(
+            F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"),
+            F.max("locations").alias("most"), F.count(F.lit(1)).alias("batches"),
         )
+        shared = totals.filter("batches > 1").select("arrival_day")
+        recounted = join_null_safe(spark.read.parquet(seen), shared, ["arrival_day"], how="left_semi").groupBy("arrival_day").agg(
+            F.count_distinct("location").alias("recounted")
+        )
+        join_null_safe(totals, recounted, ["arrival_day"], how="left").select(
+            "arrival_day", "rows", "late_rows", F.coalesce("recounted", "most").alias("locations")
+        ).write.mode("overwrite").parquet(result_path)
 
-    return _complete_aggregate(agg, result_path, checkpoint, once, "arrival_monitor", finish)
+    query = _start(arrivals.writeStream.foreachBatch(process), checkpoint, once, "arrival_monitor")
+    _run(query, once)
+    return query
 
 
 def cumulative_vaccinations(

@@ -97,6 +97,20 @@ def test_arrival_monitor_survives_restart(spark, scratch, folder):
     assert _rows(spark.read.parquet(f"{base}/result").select(*want.columns)) == _rows(want)
 
 
+def test_arrival_monitor_keeps_only_a_batch_s_own_locations(spark):
+    base = tempfile.mkdtemp(prefix="epiframe-arrivals-")
+    first, second = dt.date(2021, 3, 1), dt.date(2021, 3, 2)
+    for part, rows in enumerate([[("A", first), ("B", first), (None, second)], [("B", second), ("C", second), ("B", second)], [("C", second)]]):
+        cases = deaths_df(spark, [(None, place, day, None, None, None, None, None) for place, day in rows])
+        arrived = cases.withColumn("loaded_at", F.col("date").cast(cases.schema["loaded_at"].dataType))
+        arrived.coalesce(1).write.parquet(f"{base}/src/part={part}")
+        stream = streaming.read_stream(spark, f"{base}/src/part=*", "case_deaths", max_files_per_trigger=1)
+        streaming.arrival_monitor(stream, f"{base}/result", f"{base}/ckpt")
+    assert _rows(spark.read.parquet(f"{base}/result")) == [(first, 2, 0, 2), (second, 5, 0, 2)]
+    stored = spark.read.parquet(f"{base}/ckpt/arrivals/locations").groupBy("batch_id").count()
+    assert _rows(stored) == [(0, 3), (1, 2), (2, 1)] and not os.path.exists(f"{base}/ckpt/state")
+
+
 def _update_rows(spark, *rows):
     """Made-up corrections: (update_id, date, deaths), each newer than the one before."""
     full = [(i, 1, dt.datetime(2021, 6, 1, i), "XX", "North", "Alpha", None, day, 1.0, 1.0, 1.0, deaths, "0") for i, day, deaths in rows]
