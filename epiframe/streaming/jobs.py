@@ -168,6 +168,16 @@ def arrival_monitor(stream: DataFrame, result_path: str, checkpoint: str, once:
     return query
 
 
+def _running_doses(day_doses: DataFrame) -> DataFrame:
+    """The running total per location and day from the day sums of all batches.
+
+    A location has at most one row per day and batch, so its rows are moved
+    together once, for both the sums per day and the running total.
+    """
+    days = day_doses.repartition("location").groupBy("location", "date").agg(F.sum("doses").alias("doses"))
+    return daily_running_sum(days, ["location"], "date", "doses", "rolling_total_vaccinations").drop("doses")
+
+
 def cumulative_vaccinations(
     stream: DataFrame, deaths: DataFrame, result_path: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
@@ -188,9 +198,7 @@ def cumulative_vaccinations(
         vaccination_pairs(deaths.filter(F.col("date").isin(dates)), batch).write.mode("overwrite").parquet(pairs)
         daily = spark.read.parquet(pairs).groupBy("location", "date").agg(F.sum(to_count("new_vaccinations")).alias("doses"))
         daily.write.mode("overwrite").parquet(doses)
-        days = spark.read.parquet(f"{result_path}/day_doses").groupBy("location", "date").agg(F.sum("doses").alias("doses"))
-        totals = daily_running_sum(days, ["location"], "date", "doses", "rolling_total_vaccinations")
-        totals.drop("doses").write.mode("overwrite").parquet(f"{result_path}/totals")
+        _running_doses(spark.read.parquet(f"{result_path}/day_doses")).write.mode("overwrite").parquet(f"{result_path}/totals")
 
     query = _start(stream.writeStream.foreachBatch(process), checkpoint, once, "cumulative_vaccinations")
     _run(query, once)

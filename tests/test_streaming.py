@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from epiframe import streaming
 from epiframe.plans import analyses, updates
 from epiframe.sources import CASE_DEATH_UPDATES_SCHEMA, read_case_death_updates, read_case_deaths, read_table, read_vaccinations
+from epiframe.streaming.jobs import _running_doses
 from fixture import deaths_df
 
 
@@ -111,6 +112,14 @@ def test_arrival_monitor_keeps_only_a_batch_s_own_locations(spark):
     assert _rows(stored) == [(0, 3), (1, 2), (2, 1)] and not os.path.exists(f"{base}/ckpt/state")
 
 
+def test_running_doses_move_the_day_sums_once(spark):
+    first, second = dt.date(2021, 3, 1), dt.date(2021, 3, 2)
+    sums = [("A", second, 5), ("A", first, 1), ("A", first, 2), ("B", first, None), ("B", second, 7)]
+    totals = _running_doses(spark.createDataFrame(sums, "location string, date date, doses long"))
+    assert _rows(totals) == [("A", first, 3), ("A", second, 8), ("B", first, None), ("B", second, 7)]
+    assert totals._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
+
+
 def _update_rows(spark, *rows):
     """Made-up corrections: (update_id, date, deaths), each newer than the one before."""
     full = [(i, 1, dt.datetime(2021, 6, 1, i), "XX", "North", "Alpha", None, day, 1.0, 1.0, 1.0, deaths, "0") for i, day, deaths in rows]
