@@ -38,3 +38,24 @@ def test_counts_do_not_depend_on_groups(spark):
         for size in (1 << 20, 500)
     )
     assert one == many and one[1][0] == 19
+
+
+def test_following_words_are_learned_from_all_texts(spark):
+    rows = [(k, f"{'red fox' if k % 2 else 'old owl'} sees w{k // 4} and w{k // 4} runs") for k in range(80)]
+    rows += [(100, "red fox sees w3 and w3 runs"), (101, "runs w3 and w3 sees fox red")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = (
+        {r["doc_id"]: r["score"] for r in score_texts(docs, F.col("doc_id") < 100, group_bytes=size).collect()} for size in (1 << 20, 100)
+    )
+    assert one[100] > one[101] + 3
+    assert all(np.isclose(one[k], many[k]) for k in one)
+
+
+def test_probabilities_of_texts_add_up_to_at_most_one(spark):
+    pick = np.random.default_rng(7)
+    words = ["a", "b", "c", "d", "e"]
+    rows = [(k, " ".join(pick.choice(words, pick.integers(0, 4), p=[0.4, 0.3, 0.1, 0.1, 0.1]))) for k in range(400)]
+    texts = [""] + [" ".join(t) for n in (1, 2, 3) for t in np.array(np.meshgrid(*[words] * n)).reshape(n, -1).T]
+    docs = spark.createDataFrame(rows + [(1000 + k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = score_texts(docs, F.col("doc_id") < 1000).where("doc_id >= 1000").collect()
+    assert len(found) == 156 and 0.8 < sum(10 ** r["score"] for r in found) < 1.1
