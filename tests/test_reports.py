@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from epiframe.functions import pct, to_count
 from epiframe.operators import country_rows
-from epiframe.plans import jobs, quality, series, totals, updates
+from epiframe.plans import analyses, jobs, publish, quality, series, totals, updates
 from epiframe.sources import read_case_deaths, read_case_death_updates
 from epiframe.sources.loaders import SchemaMismatch, load_table
 from epiframe.sources.schemas import CASE_DEATH_UPDATES_SCHEMA
-from fixture import D1, D2, D3, LOADED, deaths_df
+from fixture import D1, D2, D3, LOADED, deaths_df, vaccinations_df
 from forecast_quality import forecast_error_ratio
 
 
@@ -186,6 +186,36 @@ def test_analysis_batch_manifest(spark, scratch, data_root):
     assert manifest["latest_world_fatality"] == 1
 
 
+def test_analysis_batch_computes_running_vaccinations_once(spark, scratch, monkeypatch):
+    folder, out = f"{scratch}/batch_once", f"{scratch}/batch_once/out"
+    deaths_df(spark).write.parquet(f"{folder}/case_deaths.parquet")
+    vaccinations_df(spark).write.parquet(f"{folder}/vaccinations.parquet")
+    computed = []
+    rows_of = analyses.cumulative_vaccination_rows
+
+    def counted(*tables):
+        computed.append(tables)
+        return rows_of(*tables)
+
+    monkeypatch.setattr(analyses, "cumulative_vaccination_rows", counted)
+    monkeypatch.setattr(publish, "cumulative_vaccination_rows", counted)
+    jobs.analysis_batch(spark, folder, out)
+    monkeypatch.undo()
+    assert len(computed) == 1
+    for job in (jobs.cumulative_vaccinations, jobs.vaccination_coverage, jobs.vaccination_snapshot):
+        written, alone = spark.read.parquet(f"{out}/{job.__name__}"), job(spark, folder)
+        assert sorted(map(str, written.collect())) == sorted(map(str, alone.collect()))
+
+
+def test_analysis_batch_without_vaccinations_writes_the_rest(spark, scratch, caplog):
+    folder = f"{scratch}/batch_deaths_only"
+    deaths_df(spark).write.parquet(f"{folder}/case_deaths.parquet")
+    manifest = {r.analysis: r.row_count for r in jobs.analysis_batch(spark, folder, f"{folder}/out").collect()}
+    failed = {"cumulative_vaccinations", "vaccination_coverage", "vaccination_snapshot"}
+    assert len(manifest) == 13 and {name for name, n in manifest.items() if n is None} == failed
+    assert all(f"{name} was not written" in caplog.text for name in failed)
+
+
 def test_batch_records_failures_and_continues(spark, scratch):
     from epiframe.plans.batch import run_batch
 
